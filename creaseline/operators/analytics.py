@@ -156,3 +156,21 @@ def team_lookup(teams_merged: DataFrame, requests: DataFrame | None, aliases: Da
         return teams_merged
     canon = canonical_column(requests.select("name"), "name", aliases, "team").select(F.col("name").alias("team"))
     return teams_merged.join(canon, "team", "left_semi")
+
+
+def lookup_or_top(linked: DataFrame, teams: DataFrame, k: int = 5) -> DataFrame:
+    """Per question: its resolved team's record, or the k best teams by win rate when none resolved.
+
+    The k best teams are one bounded array (a scalar subquery) exploded onto
+    each unresolved question, so no join fans out.
+    """
+    cols = ("team", "matches_played", "wins", "win_percentage")
+    resolved = linked.filter(F.col("team").isNotNull()).join(teams.select(*cols), "team", "inner").select(
+        "question_id", "team", F.lit(True).alias("resolved"), *cols[1:]
+    )
+    top = teams.select(*cols).orderBy(F.col("win_percentage").desc_nulls_last(), F.col("team").asc()).limit(k)
+    best = top.select(F.collect_list(F.struct(*[F.col(c) for c in cols])).alias("_rows")).scalar()
+    unresolved = linked.filter(F.col("team").isNull()).select("question_id", F.explode(best).alias("_r"))
+    fallback = unresolved.select("question_id", F.col("_r.team").alias("team"), F.lit(False).alias("resolved"),
+                                 *[F.col(f"_r.{c}").alias(c) for c in cols[1:]])
+    return resolved.unionByName(fallback)
