@@ -101,3 +101,141 @@ def lookup_or_top(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     teams = c.g.teams_merged
     linked = ln.link_teams(c.questions, teams, c.t.teams)
     return an.lookup_or_top(linked, teams, k)
+
+
+class QuestionLinks:
+    """Every per-question link, materialised once (checkpointed) because each later step reads them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        from creaseline.operators import evidence as ev
+        from creaseline.plans.chase_jobs import FIXED_MODEL
+        from creaseline.session import work_root
+
+        work_root(spark)
+        c = QuestionContext(spark, root)
+        self.c = c
+        q = c.questions
+        dictionary = c.dictionary.checkpoint()
+        players = dictionary.filter(F.col("kind").isin("batter", "bowler"))
+        self.mentions = ln.entity_mentions(q, dictionary).checkpoint()
+        self.players = ln.link_players(q, players).checkpoint()
+        self.teams_merged = c.g.teams_merged.checkpoint()
+        self.venues_merged = c.g.venues_merged.checkpoint()
+        self.teams = ln.link_teams(q, self.teams_merged, c.t.teams).checkpoint()
+        self.venues = ln.link_venues(q, self.venues_merged, c.t.aliases).checkpoint()
+        self.matchups = ln.link_matchups(q, players, c.g.matchups).checkpoint()
+        self.features = ln.extract_fields(q).checkpoint()
+        self.tags = ev.tag_topics(q, self.players, self.teams, self.venues, self.matchups, self.mentions).checkpoint()
+        from creaseline.operators import chase as ch
+
+        self.probability = ch.win_probability(FIXED_MODEL)
+
+    def gold(self) -> dict[str, DataFrame]:
+        return {
+            "player_form": self.c.g.form,
+            "team_performance": self.teams_merged,
+            "venue_strategy": self.venues_merged,
+            "toss_analysis": self.c.g.toss,
+            "phase_analysis": an.phase_rates(self.c.g.phases),
+        }
+
+    def evidence(self) -> DataFrame:
+        from creaseline.operators import evidence as ev
+
+        return ev.evidence_rows(self.tags, self.players, self.teams, self.venues, self.matchups, self.features,
+                                self.gold(), self.probability)
+
+
+def tag_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Topics each logged question concerns, with context, prediction and season flags."""
+    return QuestionLinks(spark, root).tags
+
+
+def evidence_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows supporting each question's topics and linked entities, with scope and not-found notes."""
+    return QuestionLinks(spark, root).evidence()
+
+
+def evidence_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric fields of the leading evidence rows per question, plus any win probability."""
+    from creaseline.operators import evidence as ev
+
+    return ev.evidence_metrics(QuestionLinks(spark, root).evidence())
+
+
+def evidence_report(spark: SparkSession, root: str) -> DataFrame:
+    """A deterministic templated answer per logged question."""
+    from creaseline.operators import evidence as ev
+
+    links = QuestionLinks(spark, root)
+    return ev.evidence_report(links.tags, links.evidence().checkpoint(), links.c.questions)
+
+
+# Gold sources each topic may retrieve documents from.
+TOPIC_SOURCES = {
+    "form": "player_form",
+    "team": "team_performance",
+    "venue": "venue_strategy",
+    "toss": "toss_analysis",
+    "phase": "phase_analysis",
+}
+
+
+def retrieve(links: QuestionLinks, k: int = 4, min_score: float = 0.45) -> DataFrame:
+    """Embed each question, search the Gold documents of its topics' sources, keep consistent hits."""
+    from creaseline.operators import retrieval as rt
+    from creaseline.plans.retrieval_jobs import document_sources
+
+    docs = rt.embed(rt.document_ids(rt.gold_documents(document_sources(links.c.g))))
+    docs = docs.withColumn("cid", F.monotonically_increasing_id()).checkpoint()
+    topic_map = F.create_map(*[x for kv in TOPIC_SOURCES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    wanted = links.tags.select("question_id", F.explode("topics").alias("topic")).select(
+        "question_id", F.element_at(topic_map, F.col("topic")).alias("source")
+    ).filter(F.col("source").isNotNull()).distinct()
+    q = rt.embed(ln.distinct_questions(links.c.questions), "text", "vector").join(wanted, "question_id", "inner")
+    q = rt.usable_vectors(q, "question_id", "vector").select(
+        F.col("question_id").alias("qid"), "_dim", "_unit", "source")
+    cands = rt.usable_vectors(docs, "cid", "vector").select("cid", "_dim", "_unit", "source")
+    # Search within each source: the source is part of the block key, so the filter applies before ranking.
+    sources = sorted(TOPIC_SOURCES.values())
+    code = F.lit(len(sources))
+    for i, s in enumerate(sources):
+        code = F.when(F.col("source") == s, F.lit(i)).otherwise(code)
+    hits = rt.blocked_topk(q.withColumn("blk", code).select("blk", "qid", "_dim", "_unit"),
+                           cands.withColumn("blk", code).select("blk", "cid", "_dim", "_unit"), k)
+    ranked = rt.rank_hits(hits, k)
+    meta = docs.select(F.col("cid").alias("hit_id"), "id", "source", "key")
+    labelled = ranked.join(meta, "hit_id", "inner")
+    resolved = (
+        links.players.select("question_id", F.lit("player_form").alias("source"), F.col("batter").alias("key"))
+        .unionByName(links.teams.select("question_id", F.lit("team_performance").alias("source"), F.col("team").alias("key")))
+        .unionByName(links.venues.select("question_id", F.lit("venue_strategy").alias("source"), F.col("venue").alias("key")))
+        .filter(F.col("key").isNotNull())
+        .withColumnRenamed("question_id", "query_id")
+    )
+    kept = rt.filter_hits(labelled, resolved, min_score)
+    return kept.select("query_id", "rank", "id", "source", "key", "score").withColumnRenamed("query_id", "question_id")
+
+
+def question_retrieval(spark: SparkSession, root: str, min_score: float = 0.45) -> DataFrame:
+    """Top document hits per logged question within its topics' sources, consistent with its resolved entities."""
+    return retrieve(QuestionLinks(spark, root), 4, min_score)
+
+
+def question_answering(spark: SparkSession, root: str) -> DataFrame:
+    """Whole question job: links, topics, Gold evidence, retrieved documents, chase score and a templated answer."""
+    from creaseline.operators import evidence as ev
+
+    links = QuestionLinks(spark, root)
+    evidence = links.evidence().checkpoint()
+    report = ev.evidence_report(links.tags, evidence, links.c.questions)
+    hits = retrieve(links).groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("_hits"))
+    prob = evidence.filter(F.col("source") == "chase_model").select(
+        "question_id", F.get_json_object("row", "$.win_probability").cast("double").alias("win_probability"))
+    return (
+        report.join(links.tags.select("question_id", "topics"), "question_id", "inner")
+        .join(hits, "question_id", "left").join(prob, "question_id", "left")
+        .select("question_id", "topics", "answer", "sources", "notes", "win_probability",
+                F.coalesce(F.transform("_hits", lambda h: h["id"]), F.array().cast("array<string>")).alias("documents"))
+    )
