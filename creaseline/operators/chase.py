@@ -1,8 +1,9 @@
 """Chase win-probability model: targets, running innings state, split, scaling, weights, fit, scoring, AUC.
 
-The running state is a window per match over second-innings deliveries in
-(over, ball, feed time) order, with the remaining columns as a tie-break so the
-order is total and repeatable. Model statistics (feature means, deviations,
+The running state is a running sum per match over second-innings deliveries
+in (over, ball, feed time) order, with the remaining columns as a tie-break so
+the order is total and repeatable. By default one window per match does it; a
+range-partitioned form splits an oversized match across tasks. Model statistics (feature means, deviations,
 class counts, coefficients) are a handful of numbers; they live on the driver
 like any fitted Spark ML model's parameters, and scoring is a native column
 expression, so it stays in whole-stage code generation.
@@ -56,20 +57,59 @@ def chase_targets(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def chase_states(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Running state after every second-innings ball of every chase, with the outcome label."""
+def running_totals(rows: DataFrame, key: str, order: Sequence[Column], sums: dict[str, Column],
+                   pieces: int | None = None) -> DataFrame:
+    """Per row: its 1-based position within ``key`` in ``order`` and running sums up to and including it.
+
+    With ``pieces`` the rows are range-partitioned on (key, order), so a key
+    holding a large share of the rows spans many partitions: running sums are
+    computed inside each (partition, key) piece, and each piece adds the
+    totals of the key's earlier pieces from a small table of piece totals.
+    Without it, one window per key does the work.
+    """
+    names = list(sums)
+    if pieces is None:
+        w = Window.partitionBy(key).orderBy(*order)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select("*", F.row_number().over(w).alias("_seq"), *[c.over(upto).alias(n) for n, c in sums.items()])
+    from creaseline.session import work_root
+
+    work_root(rows.sparkSession)
+    # Range boundaries are sampled, so the pieces are fixed once (checkpointed) before both uses below.
+    ranged = rows.repartitionByRange(pieces, F.col(key), *order).withColumn("_piece", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("_piece", key).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", F.row_number().over(w).alias("_lseq"), *[c.over(upto).alias(f"_l_{n}") for n, c in sums.items()])
+    totals = local.groupBy("_piece", key).agg(F.max("_lseq").alias("_cnt"), *[F.max_by(f"_l_{n}", "_lseq").alias(f"_t_{n}") for n in names])
+    before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_piece", key, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_o_seq"),
+        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in names],
+    )
+    j = local.join(offsets, ["_piece", key], "inner")
+    return j.select(
+        *rows.columns, (F.col("_lseq") + F.col("_o_seq")).alias("_seq"),
+        *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).alias(n) for n in names],
+    )
+
+
+def chase_states(balls: DataFrame, matches: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Running state after every second-innings ball of every chase, with the outcome label.
+
+    ``pieces`` switches the running sums to the range-partitioned form that
+    splits a very large match across tasks (see :func:`running_totals`).
+    """
     targets = chase_targets(balls, matches)
     second = distinct_balls(balls.filter(F.col("Innings") == 2)).withColumn("match_id", F.col("ID").cast("string"))
     rows = second.join(targets.select("match_id", "target", "won"), "match_id", "inner")
     order = [F.col(c).asc_nulls_first() for c in BALL_ORDER + TIE_BREAK]
-    w = Window.partitionBy("match_id").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = rows.select(
-        "match_id", "target", "won",
-        F.row_number().over(w).alias("ball_seq"),
-        F.sum("TotalRun").over(upto).alias("score"),
-        F.sum("IsWicketDelivery").over(upto).alias("wickets"),
-        F.sum(legal_model().cast("int")).over(upto).alias("legal"),
+    sums = {
+        "score": F.sum("TotalRun"),
+        "wickets": F.sum("IsWicketDelivery"),
+        "legal": F.sum(legal_model().cast("int")),
+    }
+    state = running_totals(rows, "match_id", order, sums, pieces).select(
+        "match_id", "target", "won", F.col("_seq").alias("ball_seq"), "score", "wickets", "legal"
     )
     runs_required = F.greatest(F.col("target") - F.col("score"), F.lit(0)).cast("double")
     balls_remaining = F.greatest(F.lit(INNINGS_BALLS) - F.col("legal"), F.lit(0)).cast("long")

@@ -82,3 +82,17 @@ def test_missing_feature_fails(spark, sf001, tmp_path):
     nulls = spark.createDataFrame([(None, 1, 1, 1.0, 1.0)], "runs_required double, balls_remaining long, "
                                   "wickets_remaining long, current_run_rate double, required_run_rate double")
     assert nulls.select(ch.win_probability(cj.FIXED_MODEL)).first()[0] is None
+
+
+def test_range_partitioned_running_sums_equal_window(spark, sf001):
+    """Splitting matches across range partitions gives the same states as one window per match."""
+    from creaseline.sources.tables import League
+    from tests.compare import rows_of
+
+    t = League(spark, sf001)
+    plain = ch.chase_states(t.balls, t.matches)
+    split = ch.chase_states(t.balls, t.matches, pieces=37)
+    assert rows_of(split, 9) == rows_of(plain, 9)
+    one_match = t.balls.filter(F.col("ID") == t.balls.select(F.min("ID")).first()[0])
+    hot = ch.chase_states(one_match, t.matches, pieces=16)
+    assert rows_of(hot, 9) == rows_of(ch.chase_states(one_match, t.matches), 9)
