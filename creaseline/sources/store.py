@@ -20,9 +20,15 @@ def match_bucket(match_id: str = "match_id", buckets: int = MATCH_BUCKETS) -> Co
 
 
 def write_match_partitioned(df: DataFrame, path: str, buckets: int = MATCH_BUCKETS, mode: str = "errorifexists") -> None:
-    """Write a match-keyed table partitioned by match bucket, rows of one match kept together."""
+    """Write a match-keyed table partitioned by match bucket, rows of one match kept together.
+
+    The rebalance hint lets adaptive execution size the write tasks: small
+    buckets are coalesced and an oversized bucket is split, so each bucket
+    folder gets a few well-sized files.
+    """
     (
         df.withColumn("match_bucket", match_bucket("match_id", buckets))
+        .hint("rebalance", "match_bucket")
         .sortWithinPartitions("match_bucket", "match_id")
         .write.mode(mode)
         .partitionBy("match_bucket")
