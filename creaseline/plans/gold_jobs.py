@@ -252,3 +252,23 @@ g AS (SELECT Bowler AS bowler, phase, CAST(count(*) FILTER (WHERE {q.LEGAL_GOLD}
       FROM x GROUP BY Bowler, phase)
 SELECT bowler, phase, legal_balls, runs_conceded, wickets, {q.r2('6 * runs_conceded', 'legal_balls')} AS economy FROM g
 """
+
+
+def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, legal balls and boundaries of each batting pair per innings."""
+    from creaseline.operators.seasons import partnership_runs as build
+
+    t = League(spark, root)
+    return build(t.balls, t.matches)
+
+
+PARTNERSHIP_RUNS_SQL = f"""
+WITH {q.DELIVERIES}
+SELECT CAST(ID AS VARCHAR) AS match_id, CAST(Innings AS INTEGER) AS innings, least(Batter, NonStriker) AS batter_a,
+       greatest(Batter, NonStriker) AS batter_b, CAST(sum(TotalRun) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE {q.LEGAL_GOLD}) AS BIGINT) AS balls,
+       CAST(count(*) FILTER (WHERE BatsmanRun = 4) AS BIGINT) AS fours,
+       CAST(count(*) FILTER (WHERE BatsmanRun = 6) AS BIGINT) AS sixes,
+       CAST(sum(IsWicketDelivery) AS BIGINT) AS wickets
+FROM d GROUP BY ID, Innings, least(Batter, NonStriker), greatest(Batter, NonStriker)
+"""

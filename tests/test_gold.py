@@ -22,6 +22,7 @@ CASES = [
     (g.season_batting, g.SEASON_BATTING_SQL),
     (g.team_venue_record, g.TEAM_VENUE_RECORD_SQL),
     (g.bowler_phase_economy, g.BOWLER_PHASE_ECONOMY_SQL),
+    (g.partnership_runs, g.PARTNERSHIP_RUNS_SQL),
 ]
 
 
