@@ -56,31 +56,39 @@ def entity_mentions(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def char_grams(col: Column, n: int) -> Column:
-    """Distinct character n-grams of a string (empty array when shorter than n)."""
-    grams = F.transform(F.sequence(F.lit(1), F.length(col) - n + 1), lambda i: F.substring(col, i, n))
-    return F.when(F.length(col) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    """Every overlapping character n-gram of a string, in one linear pass.
+
+    A zero-width lookahead match at each position captures the next n
+    characters; indexing characters one by one would rescan the UTF-8 text
+    from its start for every position.
+    """
+    return F.regexp_extract_all(col, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
 
 
-def substring_pairs(haystacks: DataFrame, needles: DataFrame, gram_sizes: Sequence[int] = (1, 2, 3)) -> DataFrame:
+def substring_pairs(haystacks: DataFrame, needles: DataFrame, gram_sizes: Sequence[int] | None = None) -> DataFrame:
     """(id, needle_id) where the haystack text contains the needle text (both already normalised).
 
-    ``haystacks``: (id, hay); ``needles``: (needle_id, needle). The join key is
-    the needle's first n-gram, n = min(3, length); empty needles match every
-    haystack and are handled by the caller.
+    ``haystacks``: (id, hay); ``needles``: (needle_id, needle). Candidates come
+    from an equi-join on the needle's first n-gram (n = min(3, length)) against
+    the haystack's n-grams at every position; each distinct (haystack, needle)
+    candidate is then verified once with ``contains``. Empty needles match
+    every haystack and are handled by the caller.
     """
     key = F.substring("needle", 1, 3)
     keyed = needles.filter(F.length("needle") > 0).select(
         "needle_id", "needle", key.alias("_gram"), F.length(key).alias("_n")
     )
-    parts = []
-    for n in gram_sizes:
-        g = haystacks.select("id", "hay", F.explode(char_grams(F.col("hay"), n)).alias("_gram")).withColumn("_n", F.lit(n))
-        parts.append(g)
-    grams = parts[0]
-    for p in parts[1:]:
-        grams = grams.unionByName(p)
-    j = grams.join(keyed, ["_n", "_gram"], "inner").filter(F.col("hay").contains(F.col("needle")))
-    return j.select("id", "needle_id").distinct()
+    if gram_sizes is None:
+        # The key lengths present among the needles, as a scalar subquery inside the same plan.
+        sizes = keyed.agg(F.collect_set("_n").alias("s")).scalar()
+    else:
+        sizes = F.array(*[F.lit(n) for n in gram_sizes])
+    sized = haystacks.select("id", "hay", F.explode(sizes).alias("_n"))
+    pattern = F.concat(F.lit("(?s)(?=(.{"), F.col("_n").cast("string"), F.lit("}))"))
+    grams = sized.select("id", "_n", F.explode(F.regexp_extract_all("hay", pattern, 1)).alias("_gram"))
+    cands = grams.join(keyed, ["_n", "_gram"], "inner").select("id", "needle_id", "needle").distinct()
+    verified = cands.join(haystacks.select("id", "hay"), "id", "inner").filter(F.col("hay").contains(F.col("needle")))
+    return verified.select("id", "needle_id")
 
 
 def _sole(name_col: str) -> list[Column]:
@@ -239,27 +247,27 @@ def name_search(terms: DataFrame, dictionary: DataFrame, aliases: DataFrame) ->
         )
     canon = canon.select("kind", "term", F.coalesce("_c_team", "_c_venue", "term").alias("_q"))
     canon = canon.withColumn("_qk", F.lower(strip_ws("_q")))
-    names = dictionary.select("kind", "name", F.lower(strip_ws("name")).alias("_nk"))
-    exact = canon.join(names, (canon["kind"] == names["kind"]) & (canon["_qk"] == names["_nk"]), "inner").groupBy(
-        canon["kind"], canon["term"]
-    ).agg(F.min(names["name"]).alias("_exact"))
-    hay = names.select(F.concat_ws("\u0001", "kind", "name").alias("id"), F.col("_nk").alias("hay"))
+    names = dictionary.select(F.col("kind").alias("_dk"), F.col("name").alias("_dn"), F.lower(strip_ws("name")).alias("_nk"))
+    exact = canon.join(names, (F.col("kind") == F.col("_dk")) & (F.col("_qk") == F.col("_nk")), "inner").groupBy(
+        "kind", "term"
+    ).agg(F.min("_dn").alias("_exact"))
+    hay = names.select(F.concat_ws("\u0001", "_dk", "_dn").alias("id"), F.col("_nk").alias("hay"))
     needle = canon.select(F.concat_ws("\u0001", "kind", "term").alias("needle_id"), F.col("_qk").alias("needle"))
     sub = substring_pairs(hay, needle).select(
         F.split("id", "\u0001").getItem(0).alias("_hk"), F.split("id", "\u0001").getItem(1).alias("_name"),
         F.split("needle_id", "\u0001").getItem(0).alias("kind"), F.split("needle_id", "\u0001").getItem(1).alias("term"),
     ).filter(F.col("_hk") == F.col("kind"))
     sub = sub.groupBy("kind", "term").agg(F.count_distinct("_name").alias("_sk"), F.max("_name").alias("_sub"))
-    per_kind = names.groupBy("kind").agg(F.count("*").alias("_all"), F.max("name").alias("_only"))
+    per_kind = names.groupBy(F.col("_dk").alias("kind")).agg(F.count("*").alias("_all"), F.max("_dn").alias("_only"))
     empty = canon.filter(F.col("_qk") == "").join(per_kind, "kind", "inner").select(
         "kind", "term", F.when(F.col("_all") == 1, F.col("_only")).alias("_empty")
     )
-    surn = names.filter(F.col("kind") == "bowler").select(
-        "name", F.lower(F.element_at(F.split(F.trim("name"), r"\s+"), -1)).alias("_last")
+    surn = names.filter(F.col("_dk") == "bowler").select(
+        "_dn", F.lower(F.element_at(F.split(F.trim("_dn"), r"\s+"), -1)).alias("_last")
     )
-    by_last = canon.filter(F.col("kind") == "bowler").join(surn, canon["_qk"] == surn["_last"], "inner").groupBy(
+    by_last = canon.filter(F.col("kind") == "bowler").join(surn, F.col("_qk") == F.col("_last"), "inner").groupBy(
         "kind", "term"
-    ).agg(F.count_distinct("name").alias("_lk"), F.max("name").alias("_lone"))
+    ).agg(F.count_distinct("_dn").alias("_lk"), F.max("_dn").alias("_lone"))
     j = t.join(exact, ["kind", "term"], "left").join(sub, ["kind", "term"], "left").join(empty, ["kind", "term"], "left")
     j = j.join(by_last, ["kind", "term"], "left")
     name = F.coalesce(

@@ -21,50 +21,71 @@ from creaseline.sources.tables import League
 
 
 class GoldViews:
-    """The Gold tables of one league folder, built lazily from the raw tables."""
+    """The Gold tables of one league folder, built lazily from the raw tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``materialize=True`` each table is built once per instance and
+    checkpointed to the work folder: jobs that read several Gold tables many
+    times (question answering, retrieval) then pay for each build once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
         self.t = League(spark, root)
+        self.materialize = materialize
+        self._built: dict[str, DataFrame] = {}
+        if materialize:
+            from creaseline.session import work_root
+
+            work_root(spark)
+
+    def _get(self, name: str, build) -> DataFrame:
+        if not self.materialize:
+            return build()
+        if name not in self._built:
+            self._built[name] = build().checkpoint()
+        return self._built[name]
 
     @property
     def form(self) -> DataFrame:
-        return gold.player_form(self.t.balls, self.t.matches)
+        return self._get("form", lambda: gold.player_form(self.t.balls, self.t.matches))
 
     @property
     def batsmen(self) -> DataFrame:
-        return gold.top_batsmen(self.t.balls, self.t.matches)
+        return self._get("batsmen", lambda: gold.top_batsmen(self.t.balls, self.t.matches))
 
     @property
     def bowlers(self) -> DataFrame:
-        return gold.top_bowlers(self.t.balls, self.t.matches)
+        return self._get("bowlers", lambda: gold.top_bowlers(self.t.balls, self.t.matches))
 
     @property
     def matchups(self) -> DataFrame:
-        return gold.player_matchups(self.t.balls, self.t.matches)
+        return self._get("matchups", lambda: gold.player_matchups(self.t.balls, self.t.matches))
 
     @property
     def teams(self) -> DataFrame:
-        return gold.team_performance(self.t.balls, self.t.matches, self.t.aliases)
+        return self._get("teams", lambda: gold.team_performance(self.t.balls, self.t.matches, self.t.aliases))
 
     @property
     def teams_merged(self) -> DataFrame:
-        return al.team_alias_merge(gold.team_performance_raw(self.t.balls, self.t.matches), self.t.aliases)
+        return self._get(
+            "teams_merged",
+            lambda: al.team_alias_merge(gold.team_performance_raw(self.t.balls, self.t.matches), self.t.aliases),
+        )
 
     @property
     def venues(self) -> DataFrame:
-        return gold.venue_strategy(self.t.balls, self.t.matches)
+        return self._get("venues", lambda: gold.venue_strategy(self.t.balls, self.t.matches))
 
     @property
     def venues_merged(self) -> DataFrame:
-        return al.venue_alias_merge(self.venues, self.t.aliases)
+        return self._get("venues_merged", lambda: al.venue_alias_merge(self.venues, self.t.aliases))
 
     @property
     def toss(self) -> DataFrame:
-        return gold.toss_analysis(self.t.balls, self.t.matches)
+        return self._get("toss", lambda: gold.toss_analysis(self.t.balls, self.t.matches))
 
     @property
     def phases(self) -> DataFrame:
-        return gold.phase_analysis(self.t.balls, self.t.matches)
+        return self._get("phases", lambda: gold.phase_analysis(self.t.balls, self.t.matches))
 
 
 def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -13,9 +13,10 @@ from creaseline.plans.analytics_jobs import GoldViews
 class QuestionContext:
     """Gold-derived vocabularies and the question log of one league folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.g = GoldViews(spark, root)
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
+        self.g = GoldViews(spark, root, materialize)
         self.t = self.g.t
+        self._dictionary: DataFrame | None = None
 
     @property
     def questions(self) -> DataFrame:
@@ -23,7 +24,11 @@ class QuestionContext:
 
     @property
     def dictionary(self) -> DataFrame:
-        return an.entity_dictionary(self.g.matchups, self.g.venues_merged, self.g.teams_merged)
+        """Every known name by kind, built once per context."""
+        if self._dictionary is None:
+            d = an.entity_dictionary(self.g.matchups, self.g.venues_merged, self.g.teams_merged)
+            self._dictionary = d.checkpoint() if self.g.materialize else d
+        return self._dictionary
 
     @property
     def players(self) -> DataFrame:
@@ -90,8 +95,12 @@ def search_terms(c: QuestionContext) -> DataFrame:
 
 
 def name_search(spark: SparkSession, root: str, terms: DataFrame | None = None) -> DataFrame:
-    """Resolve search terms to known names (default terms: typical searches drawn from the data)."""
-    c = QuestionContext(spark, root)
+    """Resolve search terms to known names (default terms: typical searches drawn from the data).
+
+    The dictionary is read by every tier and by the default terms, so it is
+    built once and checkpointed rather than re-derived from the feed per use.
+    """
+    c = QuestionContext(spark, root, materialize=True)
     return ln.name_search(terms if terms is not None else search_terms(c), c.dictionary, c.t.aliases)
 
 
@@ -112,15 +121,17 @@ class QuestionLinks:
         from creaseline.session import work_root
 
         work_root(spark)
-        c = QuestionContext(spark, root)
+        # Many separate jobs read the same Gold tables here, so each is built once and checkpointed;
+        # single-query jobs stay lazy, where Spark reuses identical shuffles inside one plan.
+        c = QuestionContext(spark, root, materialize=True)
         self.c = c
         q = c.questions
-        dictionary = c.dictionary.checkpoint()
+        dictionary = c.dictionary
         players = dictionary.filter(F.col("kind").isin("batter", "bowler"))
         self.mentions = ln.entity_mentions(q, dictionary).checkpoint()
         self.players = ln.link_players(q, players).checkpoint()
-        self.teams_merged = c.g.teams_merged.checkpoint()
-        self.venues_merged = c.g.venues_merged.checkpoint()
+        self.teams_merged = c.g.teams_merged
+        self.venues_merged = c.g.venues_merged
         self.teams = ln.link_teams(q, self.teams_merged, c.t.teams).checkpoint()
         self.venues = ln.link_venues(q, self.venues_merged, c.t.aliases).checkpoint()
         self.matchups = ln.link_matchups(q, players, c.g.matchups).checkpoint()
