@@ -298,20 +298,19 @@ def load_question_tables(spark: SparkSession, state: StoreState, aliases: DataFr
 
 
 def table_health(spark: SparkSession, state: StoreState, names: tuple[str, ...] = GOLD_TABLES) -> DataFrame:
-    """Per expected Gold table: 'ready' with its row count, 'missing' or 'unreadable'."""
-    frames = []
+    """Per expected Gold table: 'ready' with its row count, 'missing' or 'unreadable'.
+
+    Each table is counted on its own, so one unreadable table (bad files are
+    often found only when read) cannot fail the report of the others.
+    """
+    rows = []
     for n in names:
         path = state.gold.get(n)
         if path is None:
-            frames.append(spark.createDataFrame([(n, "missing", None)], "table_name string, status string, rows bigint"))
+            rows.append((n, "missing", None))
             continue
         try:
-            df = spark.read.parquet(path)
+            rows.append((n, "ready", spark.read.parquet(path).count()))
         except Exception:
-            frames.append(spark.createDataFrame([(n, "unreadable", None)], "table_name string, status string, rows bigint"))
-            continue
-        frames.append(df.agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), F.lit("ready").alias("status"), "rows"))
-    u = frames[0]
-    for f in frames[1:]:
-        u = u.unionByName(f)
-    return u
+            rows.append((n, "unreadable", None))
+    return spark.createDataFrame(rows, "table_name string, status string, rows bigint")

@@ -100,3 +100,20 @@ def test_vanished_match_fails(spark, clean):
                        clean.aliases)
     with pytest.raises(inc.VanishedMatchError):
         rf.refresh(spark, fewer, first.state, skip_gate=True)
+
+
+def test_table_health_reports_missing_and_unreadable(spark, clean):
+    from dataclasses import replace
+
+    state = rf.refresh(spark, clean, rf.StoreState(store_root()), skip_gate=True).state
+    gold = dict(state.gold)
+    gold.pop("top_bowlers")
+    broken_dir = os.path.join(tempfile.mkdtemp(prefix="broken-"), "toss")
+    os.makedirs(broken_dir)
+    with open(os.path.join(broken_dir, "part-0.parquet"), "w") as f:
+        f.write("not parquet")  # made up for the test: a damaged table file
+    gold["toss_analysis"] = broken_dir
+    rows = {r["table_name"]: (r["status"], r["rows"]) for r in rf.table_health(spark, replace(state, gold=gold)).collect()}
+    assert rows["top_bowlers"] == ("missing", None)
+    assert rows["toss_analysis"] == ("unreadable", None)
+    assert rows["top_batsmen"][0] == "ready" and rows["top_batsmen"][1] > 0
