@@ -38,13 +38,6 @@ def canonical_column(df: DataFrame, column: str, aliases: DataFrame, kind: str,
     )
 
 
-def canonical_value(value: str, aliases: DataFrame, kind: str) -> DataFrame:
-    """One-row frame holding the canonical form of a literal label (for lookups by name)."""
-    spark = aliases.sparkSession
-    req = spark.createDataFrame([(value,)], "name string")
-    return canonical_column(req, "name", aliases, kind, keep="trimmed")
-
-
 def canonical_names(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     """Canonical team and venue names for every match row."""
     out = matches.select("match_number", "team1", "team2", "toss_winner", "winner", "venue")

@@ -21,9 +21,6 @@ from creaseline.operators.aliases import alias_table
 
 CHASE_FEATURES = ("runs_required", "balls_remaining", "wickets_remaining", "current_run_rate", "required_run_rate")
 
-# Words that split a head-to-head question into batter and bowler sides.
-VERSUS_WORDS = ("against", "versus", "vs")
-
 
 def distinct_questions(questions: DataFrame) -> DataFrame:
     """One row per question id (repeated submissions are copies)."""

@@ -38,8 +38,3 @@ def write_match_partitioned(df: DataFrame, path: str, buckets: int = MATCH_BUCKE
 
 def read_match_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
-
-
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a new snapshot folder; a snapshot is never overwritten in place."""
-    df.write.mode("errorifexists").parquet(path)
