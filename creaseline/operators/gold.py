@@ -21,10 +21,19 @@ from creaseline.operators.deliveries import distinct_balls, matches_with_deliver
 PHASES = ("Powerplay", "Middle", "Death")
 
 
-def batting_totals(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def _rows(balls: DataFrame, prepared: bool) -> DataFrame:
+    """The distinct feed rows; a prepared fact (already distinct, known matches only) is used as it is."""
+    return balls if prepared else distinct_balls(balls)
+
+
+def _known(df: DataFrame, matches: DataFrame, prepared: bool) -> DataFrame:
+    return df if prepared else of_known_matches(df, matches)
+
+
+def batting_totals(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """Career batting per batter: runs, matches batted in, runs per match, fours, sixes."""
     per_match = (
-        distinct_balls(balls)
+        _rows(balls, prepared)
         .groupBy("ID", "Batter")
         .agg(
             F.sum("BatsmanRun").alias("runs"),
@@ -33,7 +42,7 @@ def batting_totals(balls: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     return (
-        of_known_matches(per_match, matches)
+        _known(per_match, matches, prepared)
         .groupBy(F.col("Batter").alias("batter"))
         .agg(
             F.sum("runs").alias("total_runs"),
@@ -45,34 +54,34 @@ def batting_totals(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def top_batsmen(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    return batting_totals(balls, matches).select(
+def top_batsmen(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
+    return batting_totals(balls, matches, prepared).select(
         "batter", "total_runs", "matches_played", "avg_runs_per_match", "fours", "sixes"
     )
 
 
-def player_form(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def player_form(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """The batting totals in the column order the question layer reads."""
-    return batting_totals(balls, matches).select(
+    return batting_totals(balls, matches, prepared).select(
         "batter", "matches_played", "total_runs", "avg_runs_per_match", "fours", "sixes"
     )
 
 
-def top_bowlers(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def top_bowlers(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """Bowler-credited wickets per bowler; bowlers without one have no row."""
-    wickets = distinct_balls(balls.filter(bowler_wicket()))
+    wickets = _rows(balls.filter(bowler_wicket()), prepared)
     per_match = wickets.groupBy("ID", "Bowler").agg(F.count("*").alias("w"))
     return (
-        of_known_matches(per_match, matches)
+        _known(per_match, matches, prepared)
         .groupBy(F.col("Bowler").alias("bowler"))
         .agg(F.sum("w").alias("wickets"))
     )
 
 
-def player_matchups(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def player_matchups(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """Head-to-head record of every batter against every bowler they faced."""
     per_match = (
-        distinct_balls(balls)
+        _rows(balls, prepared)
         .groupBy("ID", "Batter", "Bowler")
         .agg(
             F.count_if(legal_gold()).alias("legal"),
@@ -82,7 +91,7 @@ def player_matchups(balls: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     return (
-        of_known_matches(per_match, matches)
+        _known(per_match, matches, prepared)
         .groupBy(F.col("Batter").alias("batter"), F.col("Bowler").alias("bowler"))
         .agg(
             F.count("*").alias("matches"),
@@ -145,10 +154,10 @@ def toss_analysis(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def innings_totals(balls: DataFrame) -> DataFrame:
+def innings_totals(balls: DataFrame, prepared: bool = False) -> DataFrame:
     """Per match id: runs of each innings, whether each innings exists, and the chasing side label."""
     return (
-        distinct_balls(balls)
+        _rows(balls, prepared)
         .groupBy("ID")
         .agg(
             F.sum(F.when(F.col("Innings") == 1, F.col("TotalRun")).otherwise(0)).alias("first"),
@@ -160,9 +169,9 @@ def innings_totals(balls: DataFrame) -> DataFrame:
     )
 
 
-def venue_strategy(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def venue_strategy(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """Per raw venue label: matches, mean innings scores and the chasing side's win rate."""
-    per_match = innings_totals(balls).filter((F.col("n_first") > 0) & (F.col("n_second") > 0))
+    per_match = innings_totals(balls, prepared).filter((F.col("n_first") > 0) & (F.col("n_second") > 0))
     m = matches.filter(F.col("venue").isNotNull()).select(F.col("match_number").alias("ID"), "venue", "winner")
     return (
         per_match.join(m, "ID", "inner")
@@ -182,10 +191,10 @@ def venue_strategy(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def per_over_totals(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def per_over_totals(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """Distinct deliveries of known matches, summed per over number."""
     per_match = (
-        distinct_balls(balls)
+        _rows(balls, prepared)
         .groupBy("ID", "Overs")
         .agg(
             F.count("*").alias("deliveries"),
@@ -196,19 +205,19 @@ def per_over_totals(balls: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     return (
-        of_known_matches(per_match, matches)
+        _known(per_match, matches, prepared)
         .groupBy("Overs")
         .agg(*[F.sum(c).alias(c) for c in ("deliveries", "runs", "fours", "sixes", "wickets")])
     )
 
 
-def phase_analysis(balls: DataFrame, matches: DataFrame) -> DataFrame:
+def phase_analysis(balls: DataFrame, matches: DataFrame, prepared: bool = False) -> DataFrame:
     """Deliveries, runs, boundaries and wickets per innings phase.
 
     Totals are first reduced to one row per over number, so choosing the phase
     cuts from the lowest over scans a table of a few dozen rows.
     """
-    overs = per_over_totals(balls, matches)
+    overs = per_over_totals(balls, matches, prepared)
     low = overs.select(F.min("Overs")).scalar()
     return (
         overs.withColumn("phase", phase_of("Overs", low))

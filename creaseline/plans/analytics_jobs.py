@@ -44,21 +44,33 @@ class GoldViews:
             self._built[name] = build().checkpoint()
         return self._built[name]
 
+    def _fact(self) -> tuple[DataFrame, bool]:
+        """Deliveries for the aggregates: the raw feed (lazy), or the deduplicated fact built once."""
+        if not self.materialize:
+            return self.t.balls, False
+        from creaseline.operators.deliveries import fact_deliveries
+
+        return self._get("fact", lambda: fact_deliveries(self.t.balls, self.t.matches)), True
+
     @property
     def form(self) -> DataFrame:
-        return self._get("form", lambda: gold.player_form(self.t.balls, self.t.matches))
+        return self._get("form", lambda: gold.player_form(*self._with_matches()))
 
     @property
     def batsmen(self) -> DataFrame:
-        return self._get("batsmen", lambda: gold.top_batsmen(self.t.balls, self.t.matches))
+        return self._get("batsmen", lambda: gold.top_batsmen(*self._with_matches()))
 
     @property
     def bowlers(self) -> DataFrame:
-        return self._get("bowlers", lambda: gold.top_bowlers(self.t.balls, self.t.matches))
+        return self._get("bowlers", lambda: gold.top_bowlers(*self._with_matches()))
 
     @property
     def matchups(self) -> DataFrame:
-        return self._get("matchups", lambda: gold.player_matchups(self.t.balls, self.t.matches))
+        return self._get("matchups", lambda: gold.player_matchups(*self._with_matches()))
+
+    def _with_matches(self) -> tuple[DataFrame, DataFrame, bool]:
+        balls, prepared = self._fact()
+        return balls, self.t.matches, prepared
 
     @property
     def teams(self) -> DataFrame:
@@ -73,7 +85,7 @@ class GoldViews:
 
     @property
     def venues(self) -> DataFrame:
-        return self._get("venues", lambda: gold.venue_strategy(self.t.balls, self.t.matches))
+        return self._get("venues", lambda: gold.venue_strategy(*self._with_matches()))
 
     @property
     def venues_merged(self) -> DataFrame:
@@ -85,7 +97,7 @@ class GoldViews:
 
     @property
     def phases(self) -> DataFrame:
-        return self._get("phases", lambda: gold.phase_analysis(self.t.balls, self.t.matches))
+        return self._get("phases", lambda: gold.phase_analysis(*self._with_matches()))
 
 
 def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -83,15 +83,23 @@ class RefreshResult:
 
 
 def build_gold(balls: DataFrame, matches: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
+    """The eight Gold tables from one deduplicated fact.
+
+    The distinct deliveries of known matches are computed once and
+    checkpointed, so the feed is shuffled for deduplication once per run
+    rather than once per table; every table then aggregates the fact.
+    """
+    work_root(balls.sparkSession)
+    fact = dv.fact_deliveries(balls, matches).checkpoint()
     return {
-        "top_batsmen": gold.top_batsmen(balls, matches),
-        "top_bowlers": gold.top_bowlers(balls, matches),
+        "top_batsmen": gold.top_batsmen(fact, matches, prepared=True),
+        "top_bowlers": gold.top_bowlers(fact, matches, prepared=True),
         "team_performance": gold.team_performance(balls, matches, aliases),
         "toss_analysis": gold.toss_analysis(balls, matches),
-        "player_matchups": gold.player_matchups(balls, matches),
-        "player_form": gold.player_form(balls, matches),
-        "venue_strategy": gold.venue_strategy(balls, matches),
-        "phase_analysis": gold.phase_analysis(balls, matches),
+        "player_matchups": gold.player_matchups(fact, matches, prepared=True),
+        "player_form": gold.player_form(fact, matches, prepared=True),
+        "venue_strategy": gold.venue_strategy(fact, matches, prepared=True),
+        "phase_analysis": gold.phase_analysis(fact, matches, prepared=True),
     }
 
 
