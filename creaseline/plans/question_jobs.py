@@ -154,7 +154,7 @@ class QuestionLinks:
         from creaseline.operators import evidence as ev
 
         return ev.evidence_rows(self.tags, self.players, self.teams, self.venues, self.matchups, self.features,
-                                self.gold(), self.probability)
+                                self.gold(), self.probability, self.mentions)
 
 
 def tag_topics(spark: SparkSession, root: str) -> DataFrame:
