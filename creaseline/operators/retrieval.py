@@ -189,11 +189,18 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return good.withColumn("_unit", F.transform(as_double, lambda x: x / F.col("_norm"))).withColumn("_dim", F.size(v))
 
 
+def _hits_frame(rows: list[tuple[int, int, float]]) -> pd.DataFrame:
+    if not rows:
+        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "hit_id": pd.Series([], dtype="int64"),
+                             "score": pd.Series([], dtype="float64")})
+    return pd.DataFrame(rows, columns=["query_id", "hit_id", "score"])
+
+
 def _topk_kernel(k: int):
     def topk(key, qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(qpdf) == 0 or len(cpdf) == 0:
-            return pd.DataFrame({"query_id": [], "hit_id": [], "score": []})
+            return _hits_frame(out)
         for dim, qg in qpdf.groupby("_dim"):
             cg = cpdf[cpdf["_dim"] == dim]
             if len(cg) == 0:
@@ -211,7 +218,7 @@ def _topk_kernel(k: int):
                 picked = [j for j in order[: take + 1] if np.isfinite(row[j])][:take]
                 for j in picked:
                     out.append((int(qids[i]), int(cids[j]), float(row[j])))
-        return pd.DataFrame(out, columns=["query_id", "hit_id", "score"])
+        return _hits_frame(out)
 
     return topk
 
