@@ -117,3 +117,15 @@ def test_table_health_reports_missing_and_unreadable(spark, clean):
     assert rows["top_bowlers"] == ("missing", None)
     assert rows["toss_analysis"] == ("unreadable", None)
     assert rows["top_batsmen"][0] == "ready" and rows["top_batsmen"][1] > 0
+
+
+def test_loader_names_every_missing_table(spark, clean):
+    from dataclasses import replace
+
+    state = rf.refresh(spark, clean, rf.StoreState(store_root()), skip_gate=True).state
+    gold = {k: v for k, v in state.gold.items() if k not in ("phase_analysis", "player_form")}
+    with pytest.raises(rf.MissingTablesError) as err:
+        rf.load_question_tables(spark, replace(state, gold=gold), clean.aliases)
+    assert "phase_analysis" in str(err.value) and "player_form" in str(err.value)
+    loaded = rf.load_question_tables(spark, state, clean.aliases)
+    assert spark.table("player_matchups").count() == loaded["player_matchups"].count()
