@@ -272,3 +272,33 @@ SELECT CAST(ID AS VARCHAR) AS match_id, CAST(Innings AS INTEGER) AS innings, lea
        CAST(sum(IsWicketDelivery) AS BIGINT) AS wickets
 FROM d GROUP BY ID, Innings, least(Batter, NonStriker), greatest(Batter, NonStriker)
 """
+
+
+def bowler_spell_economy(spark: SparkSession, root: str) -> DataFrame:
+    """Overs, runs conceded, wickets and economy of every bowling spell."""
+    from creaseline.operators.seasons import bowler_spell_economy as build
+
+    t = League(spark, root)
+    return build(t.balls, t.matches)
+
+
+BOWLER_SPELL_ECONOMY_SQL = f"""
+WITH {q.DELIVERIES},
+o AS (SELECT ID, Innings, Bowler, Overs, count(*) FILTER (WHERE {q.LEGAL_GOLD}) AS legal,
+             sum(CASE WHEN lower(ExtraType) LIKE 'legbye%' OR lower(ExtraType) LIKE 'bye%'
+                      THEN TotalRun - ExtrasRun ELSE TotalRun END) AS conceded,
+             count(*) FILTER (WHERE {q.BOWLER_WICKET}) AS w
+      FROM d GROUP BY ID, Innings, Bowler, Overs),
+s AS (SELECT *, CASE WHEN lag(Overs) OVER w IS NULL OR Overs - lag(Overs) OVER w > 2 THEN 1 ELSE 0 END AS st
+      FROM o WINDOW w AS (PARTITION BY ID, Innings, Bowler ORDER BY Overs)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY ID, Innings, Bowler ORDER BY Overs ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             AS spell FROM s),
+g AS (SELECT ID, Innings, Bowler, spell, min(Overs) AS first_over, max(Overs) AS last_over, count(*) AS overs,
+             sum(legal) AS legal_balls, sum(conceded) AS runs_conceded, sum(w) AS wickets
+      FROM n GROUP BY ID, Innings, Bowler, spell)
+SELECT CAST(ID AS VARCHAR) AS match_id, CAST(Innings AS INTEGER) AS innings, Bowler AS bowler,
+       CAST(spell AS INTEGER) AS spell, CAST(first_over AS INTEGER) AS first_over, CAST(last_over AS INTEGER) AS last_over,
+       CAST(overs AS BIGINT) AS overs, CAST(legal_balls AS BIGINT) AS legal_balls, CAST(runs_conceded AS BIGINT) AS runs_conceded,
+       CAST(wickets AS BIGINT) AS wickets, {q.r2('6 * runs_conceded', 'legal_balls')} AS economy
+FROM g
+"""

@@ -23,6 +23,7 @@ CASES = [
     (g.team_venue_record, g.TEAM_VENUE_RECORD_SQL),
     (g.bowler_phase_economy, g.BOWLER_PHASE_ECONOMY_SQL),
     (g.partnership_runs, g.PARTNERSHIP_RUNS_SQL),
+    (g.bowler_spell_economy, g.BOWLER_SPELL_ECONOMY_SQL),
 ]
 
 
