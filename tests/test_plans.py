@@ -20,7 +20,7 @@ from tests.compare import rows_of
 JOBS = [
     g.top_batsmen, g.top_bowlers, g.player_matchups, g.team_performance, g.toss_analysis, g.venue_strategy,
     g.phase_analysis, g.team_alias_merge, g.venue_alias_merge, g.season_batting, g.team_venue_record,
-    g.bowler_phase_economy, g.partnership_runs, a.overview_kpis, a.leaderboard, a.best_row, a.entity_dictionary,
+    g.bowler_phase_economy, g.partnership_runs, g.bowler_spell_economy, a.overview_kpis, a.leaderboard, a.best_row, a.entity_dictionary,
     qj.check_nulls, qj.check_unique, qj.check_orphans, qj.check_roster, qj.source_audit, qj.source_validation,
     qj.reconcile_totals, c.chase_targets, c.chase_states, c.chase_batch_scoring, qq.entity_mentions, qq.link_players,
     qq.link_teams, qq.link_venues, qq.link_matchups, qq.extract_fields, qq.name_search, qq.lookup_or_top,
