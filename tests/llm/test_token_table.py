@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -25,8 +26,12 @@ def test_word_encoder_equals_the_tokenizer(definition):
     alphabet = "abcXYZ019 ,.'!?-\t\n\r\x0b\x0c\x1c\x00<|>éÉßŁñ́̊  中文🙂İΣς½"
     texts = ["", " ", "It's we'RE they'll <|endoftext|>x <|startoftext|> <|endoftext", "W̊ ẘ", "É, é. ñ.,", "ΑΣ, ΑΣ", "'s", "x.'s"]
     texts += ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 60))) for _ in range(1500)]
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text.encode()), "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    texts += [" ".join(words(i, 300)) for i in range(5)]
+    for first in range(0, len(texts), 7):
+        part = texts[first : first + 7]
+        encoded = [ids for some in encoder.encode(pa.array(part), 2, step=3) for ids in some.to_pylist()]
+        for text, ids in zip(part, encoded, strict=True):
+            assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [2], repr(text)
 
 
 def test_round_trip_in_document_order(spark, definition):
