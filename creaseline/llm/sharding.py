@@ -58,7 +58,9 @@ def assign_shards(documents: DataFrame, limit: int, text: str = "text") -> DataF
     pages = False
     while True:
         directory = _split(sizes, above, bits, limit).withColumnRenamed("shard", "found").withColumnRenamed("full", "stuck")
-        placed = placed.withColumn("cell", F.when(F.col("shard").isNull() & ~F.col("full"), _prefix(F.col("hash"), bits))).join(directory, "cell", "left")
+        unplaced = placed.withColumn("cell", F.when(F.col("shard").isNull() & ~F.col("full"), _prefix(F.col("hash"), bits)))
+        # A directory of 16 bits has 65,536 entries at most; larger ones are joined by a shuffle.
+        placed = unplaced.join(F.broadcast(directory) if bits <= 16 else directory, "cell", "left")
         placed = placed.select("row", "hash", "bytes", F.coalesce("shard", "found").alias("shard"), (F.col("full") | F.coalesce("stuck", F.lit(False))).alias("full"))
         large = directory.filter("found is null and not stuck").select("cell")
         pages = pages or not directory.filter("stuck").isEmpty()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from creaseline.sources.tables import read_table
 
 BUCKET_BITS = 18
-LENGTHS = (3, 4, 5)
+LENGTHS = (4, 5, 6)
 #: Characters hashed at once, which bounds the memory that a very long text needs.
 CHUNK = 1 << 20
 
@@ -66,7 +66,7 @@ class Model:
         return [float(1 / (1 + np.exp(-np.clip(table[features(t)].sum() + self.intercept, -30, 30)))) for t in texts]
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, kept: int = 5000, penalty: float = 3e-4, steps: int = 300) -> Model:
+def fit(texts: list[str | None], toxic: np.ndarray, kept: int = 2000, penalty: float = 1e-4, steps: int = 300) -> Model:
     """A model from labelled texts held in memory.
 
     The ``kept`` n-grams whose log-count ratio is most certainly not zero
