@@ -8,19 +8,21 @@ Order of work, all checks before any write:
    from the source fails the run;
 3. the candidate delivery fact: stored rows of unchanged matches plus rebuilt
    rows of changed ones; Gold tables; reconciliation and Gold key checks;
-4. publish: delivery fact (only buckets of changed matches), Gold snapshots
-   that differ, leaderboard exports, the run record, and the manifest last,
-   so a run stopped half-way is simply redone.
+4. publish: delivery fact (only partitions of changed matches), Gold snapshots
+   that differ, leaderboard exports, the run record, the manifest, and last
+   the store's state, which the next refresh starts from. A run stopped
+   half-way is simply redone.
 
 Nothing is overwritten or deleted: every publish writes new folders and the
-returned :class:`StoreState` points at them.
+:class:`StoreState` points at them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from creaseline.operators import incremental as inc
 from creaseline.operators import quality as qc
 from creaseline.plans.quality_jobs import reconcile
 from creaseline.session import work_root
-from creaseline.sources import versioned
+from creaseline.sources import published, versioned
 
 GOLD_KEYS = {
     "top_batsmen": ("batter",),
@@ -72,6 +74,12 @@ class StoreState:
         return "/".join([self.root.rstrip("/"), *parts])
 
 
+def load_state(spark: SparkSession, root: str) -> StoreState:
+    """The state that the last completed refresh left in the store; an empty one for a new store."""
+    saved = published.current(spark, root)
+    return StoreState(**json.loads(saved)) if saved else StoreState(root)
+
+
 @dataclass
 class RefreshResult:
     passed: bool
@@ -266,6 +274,7 @@ def refresh(
         merged.write.parquet(path)
         new_state = replace(new_state, manifest=path)
 
+    published.publish(spark, state.root, json.dumps(asdict(new_state)))
     report.append(("published", True))
     return RefreshResult(True, report, new_state, record, n_changed)
 

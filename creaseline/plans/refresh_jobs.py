@@ -23,8 +23,12 @@ def sources(spark: SparkSession, root: str) -> rf.Sources:
 
 
 def incremental_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Run the whole refresh into a store; returns the appended run record, or no row when a check failed."""
-    state = rf.StoreState(store or fresh_folder(spark, "store"))
+    """Bring a store up to date; returns the appended run record, or no row when a check failed.
+
+    The refresh continues from what the last one left in ``store``; without
+    one, a new store is filled.
+    """
+    state = rf.load_state(spark, store or fresh_folder(spark, "store"))
     return rf.refresh(spark, sources(spark, root), state).record
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creaseline.operators import retrieval as rt
 from creaseline.plans.analytics_jobs import GoldViews
 from creaseline.session import fresh_folder, work_root
+from creaseline.sources import published
 from creaseline.sources.tables import League
 
 
@@ -41,20 +42,18 @@ def embed_documents(spark: SparkSession, root: str, encoder=None) -> DataFrame:
 
 
 def vector_index_refresh(spark: SparkSession, root: str, index: str | None = None, encoder=None) -> DataFrame:
-    """Refresh the document index twice from the same Gold tables and return the second version.
+    """Bring the document index stored under ``index`` up to date with the Gold tables and return it.
 
-    Each refresh validates the batch, removes prior entries of the Gold sources,
-    upserts by id and writes a new index version beside the old one; running it
-    twice must give the same index.
+    The batch is validated, prior entries of the Gold sources are removed, the
+    documents are upserted by id, and the result becomes the current version
+    beside the old one. Entries of other sources stay, and running it again on
+    the same tables gives the same index. Without ``index`` a new one is made.
     """
     work_root(spark)
     docs = embed_documents(spark, root, encoder).checkpoint()
     base = index or fresh_folder(spark, "index")
-    first = f"{base}/v1"
-    rt.index_refresh(None, docs).write.partitionBy("source").parquet(first)
-    second = f"{base}/v2"
-    rt.index_refresh(spark.read.parquet(first), docs).write.partitionBy("source").parquet(second)
-    return spark.read.parquet(second).select("id", "source", "key", F.size("vector").cast("int").alias("dim"))
+    published.write_table(rt.index_refresh(published.read_table(spark, base), docs), base, ["source"])
+    return published.read_table(spark, base).select("id", "source", "key", F.size("vector").cast("int").alias("dim"))
 
 
 def vector_search(spark: SparkSession, root: str, k: int = 5, sources: Sequence[int] | None = None) -> DataFrame:

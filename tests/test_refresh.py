@@ -51,7 +51,7 @@ def test_full_rerun_and_incremental(spark, clean):
     assert first.passed, first.report
     rec = first.record.first()
     assert rec["delivery_count"] == clean.balls.count()
-    silver = versioned.read_version(spark, first.state.silver).drop("match_bucket")
+    silver = versioned.read_version(spark, first.state.silver)
     assert rows_of(silver) == rows_of(dv.silver_deliveries(clean.balls, clean.matches))
     assert set(first.state.gold) == set(rf.GOLD_TABLES)
     assert len(os.listdir(first.state.exports)) == 4
@@ -79,13 +79,9 @@ def test_full_rerun_and_incremental(spark, clean):
     assert after.changed == len(later) + len(trimmed)
     merged = versioned.read_version(spark, after.state.silver)
     assert rows_of(merged) == rows_of(dv.silver_deliveries(clean.balls, clean.matches))
-    rewritten = set(versioned.rewritten_buckets(spark, before.state.silver, after.state.silver))
-    from creaseline.sources.store import match_bucket
-
-    want = {
-        r["b"] for r in spark.createDataFrame([(str(i),) for i in later + trimmed], "match_id string")
-        .select(match_bucket("match_id").alias("b")).collect()
-    }
+    rewritten = set(versioned.rewritten_parts(spark, before.state.silver, after.state.silver))
+    changed = merged.filter(F.col("match_id").isin([str(i) for i in later + trimmed]))
+    want = {r["part"] for r in changed.select(versioned.season_bucket(versioned.SEASON_BUCKETS).alias("part")).distinct().collect()}
     assert rewritten == want
     manifest = spark.read.parquet(after.state.manifest)
     assert manifest.count() == clean.matches.count()
@@ -129,3 +125,30 @@ def test_loader_names_every_missing_table(spark, clean):
     assert "phase_analysis" in str(err.value) and "player_form" in str(err.value)
     loaded = rf.load_question_tables(spark, state, clean.aliases)
     assert spark.table("player_matchups").count() == loaded["player_matchups"].count()
+
+
+def save_sources(src: rf.Sources, root: str) -> str:
+    names = ("ball_by_ball", "match_info", "player_roster", "team_info", "name_aliases")
+    for name, df in zip(names, (src.balls, src.matches, src.roster, src.teams, src.aliases)):
+        df.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_a_refresh_continues_from_the_last_one(spark, clean):
+    from creaseline.plans.refresh_jobs import incremental_refresh
+
+    store, root = store_root(), save_sources(clean, store_root())
+    assert incremental_refresh(spark, root, store).count() == 1
+    first = rf.load_state(spark, store)
+    assert incremental_refresh(spark, root, store).count() == 1
+    again = rf.load_state(spark, store)
+    assert again == first and spark.read.parquet(again.run_log).count() == 2
+
+    one = clean.matches.agg(F.max("match_number")).first()[0]
+    runs = F.when((F.col("ID") == one) & (F.col("Overs") == 1) & (F.col("BallNumber") == 1), F.col("ExtrasRun") + 1)
+    balls = clean.balls.withColumn("ExtrasRun", F.coalesce(runs, "ExtrasRun").cast("int")).withColumn("TotalRun", (F.col("BatsmanRun") + F.col("ExtrasRun")).cast("int"))
+    balls = balls.filter(F.col("ID") == one).unionByName(clean.balls.filter(F.col("ID") != one))
+    changed = save_sources(rf.Sources(balls, clean.matches, clean.roster, clean.teams, clean.aliases), store_root())
+    assert incremental_refresh(spark, changed, store).count() == 1
+    last = rf.load_state(spark, store)
+    assert len(versioned.rewritten_parts(spark, first.silver, last.silver)) == 1
