@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 URL_NAMESPACE_HEX = "6ba7b8119dad11d180b400c04fd430c8"
 
 
+# Times keep their microseconds and don't depend on the session's time zone.
+_EXACT = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def row_json(columns: Sequence[str]) -> Column:
     """JSON text of the named columns in name order, nulls written out."""
     ordered = sorted(columns)
-    return F.to_json(F.struct(*[F.col(c) for c in ordered]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[F.col(c) for c in ordered]), _EXACT)
 
 
 def row_digest(columns: Sequence[str]) -> Column:

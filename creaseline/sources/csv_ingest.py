@@ -12,11 +12,13 @@ CORRUPT = "_malformed_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header against ``schema`` (no inference).
 
     Fields that do not fit their type become null and the raw line is kept in
     ``_malformed_record``; no row is dropped. Any Hadoop-compatible path works.
+    Quotes within a quoted field are doubled. ``multi_line`` allows line breaks
+    within quoted fields, at the price of one task for each file.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     return (
@@ -26,7 +28,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -38,6 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     surrounding spaces of labels kept."""
     (
         df.write.option("header", "true")
+        .option("escape", '"')
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
