@@ -12,7 +12,6 @@ that end up short of k hits fall back to the exact search.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -196,42 +195,52 @@ def _hits_frame(rows: list[tuple[int, int, float]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["query_id", "hit_id", "score"])
 
 
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k best finite scores, best first, ties by id."""
+    places = np.flatnonzero(np.isfinite(scores))
+    if len(places) > k:
+        least = np.partition(scores[places], -k)[-k]
+        places = places[scores[places] >= least]
+    return places[np.lexsort((ids[places], -scores[places]))][:k]
+
+
 def _topk_kernel(k: int):
     def topk(key, qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(qpdf) == 0 or len(cpdf) == 0:
-            return _hits_frame(out)
         for dim, qg in qpdf.groupby("_dim"):
             cg = cpdf[cpdf["_dim"] == dim]
             if len(cg) == 0:
                 continue
-            Q = np.vstack(qg["_unit"].to_numpy())
-            C = np.vstack(cg["_unit"].to_numpy())
-            qids = qg["qid"].to_numpy()
-            cids = cg["cid"].to_numpy()
-            S = Q @ C.T
-            S[qids[:, None] == cids[None, :]] = -np.inf
-            take = min(k, len(cids))
-            for i in range(len(qids)):
-                row = S[i]
-                order = np.lexsort((cids, -row))
-                picked = [j for j in order[: take + 1] if np.isfinite(row[j])][:take]
-                for j in picked:
-                    out.append((int(qids[i]), int(cids[j]), float(row[j])))
+            qids, cids = qg["qid"].to_numpy(), cg["cid"].to_numpy()
+            scores = np.vstack(qg["_unit"].to_numpy()) @ np.vstack(cg["_unit"].to_numpy()).T
+            scores[qids[:, None] == cids[None, :]] = -np.inf
+            out += [(int(q), int(cids[j]), float(row[j])) for q, row in zip(qids, scores) for j in _best(row, cids, k)]
         return _hits_frame(out)
 
     return topk
 
 
-def blocked_topk(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _pieces(df: DataFrame, name: str, block_rows: int) -> DataFrame:
+    """How many pieces of about ``block_rows`` rows each block needs."""
+    return df.groupBy("blk").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+
+def blocked_topk(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
     """Top-k candidates per query within each shared block key ``blk``; all pairs are scored in numpy.
 
     ``queries``: (blk, qid, _dim, _unit); ``candidates``: (blk, cid, _dim, _unit).
-    Output (query_id, hit_id, score), at most k rows per query and block.
+    A block's queries and its candidates are both cut into pieces of about
+    ``block_rows`` rows, and each pair of pieces is one group, so a popular
+    block spreads over many tasks. Output (query_id, hit_id, score), at most k
+    rows per query and group.
     """
-    q = queries.withColumn("blk", F.col("blk").cast("long"))
-    c = candidates.withColumn("blk", F.col("blk").cast("long"))
-    return q.groupBy("blk").cogroup(c.groupBy("blk")).applyInPandas(_topk_kernel(k), HIT_SCHEMA)
+    sizes = _pieces(queries, "_qn", block_rows).join(_pieces(candidates, "_cn", block_rows), "blk")
+    group = ["blk", "_qs", "_cs"]
+    q = queries.join(sizes, "blk").withColumn("_qs", F.pmod(F.xxhash64("qid"), F.col("_qn")).cast("int"))
+    q = q.select("*", F.explode(F.sequence(F.lit(0), F.col("_cn") - 1)).alias("_cs")).select(*group, "qid", "_dim", "_unit")
+    c = candidates.join(sizes, "blk").withColumn("_cs", F.pmod(F.xxhash64("cid"), F.col("_cn")).cast("int"))
+    c = c.select("*", F.explode(F.sequence(F.lit(0), F.col("_qn") - 1)).alias("_qs")).select(*group, "cid", "_dim", "_unit")
+    return q.groupBy(*group).cogroup(c.groupBy(*group)).applyInPandas(_topk_kernel(k), HIT_SCHEMA)
 
 
 def rank_hits(hits: DataFrame, k: int) -> DataFrame:
@@ -241,28 +250,16 @@ def rank_hits(hits: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", F.col("rank").cast("int"), "hit_id", "score")
 
 
-def block_count(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
 def exact_search(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """Exact cosine top-k of every query among the candidates (self excluded by id).
 
     ``queries``: (qid, vector); ``candidates``: (cid, vector). Unusable vectors
     take no part; candidates must share the query's length.
     """
-    q = usable_vectors(queries, "qid", "vector").select("qid", "_dim", "_unit")
-    c = usable_vectors(candidates, "cid", "vector").select("cid", "_dim", "_unit")
-    nq = q.count()
-    nc = c.count()
-    qb, cb = block_count(nq, block_rows), block_count(nc, block_rows)
-    qx = q.withColumn("_qb", F.pmod(F.xxhash64("qid"), F.lit(qb))).withColumn(
-        "_cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
-    cx = c.withColumn("_cb", F.pmod(F.xxhash64("cid"), F.lit(cb))).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    qx = qx.withColumn("blk", F.col("_qb") * cb + F.col("_cb")).select("blk", "qid", "_dim", "_unit")
-    cx = cx.withColumn("blk", F.col("_qb") * cb + F.col("_cb")).select("blk", "cid", "_dim", "_unit")
-    return rank_hits(blocked_topk(qx, cx, k), k)
+    everything = F.lit(0).cast("long").alias("blk")
+    q = usable_vectors(queries, "qid", "vector").select(everything, "qid", "_dim", "_unit")
+    c = usable_vectors(candidates, "cid", "vector").select(everything, "cid", "_dim", "_unit")
+    return rank_hits(blocked_topk(q, c, k, block_rows), k)
 
 
 def vector_search(embeddings: DataFrame, k: int = 5, sources: Sequence[int] | None = None,
@@ -295,61 +292,25 @@ def filter_hits(hits: DataFrame, resolved: DataFrame, min_score: float = 0.45) -
 def _nearest_cells(centers: np.ndarray, probes: int):
     def assign(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.vstack(pdf["_unit"].to_numpy())
-            sims = X @ centers.T
-            order = np.argsort(-sims, axis=1)[:, :probes]
-            pdf = pdf.copy()
-            pdf["_cells"] = [list(map(int, r)) for r in order]
-            yield pdf.drop(columns=["_unit"]).assign(_unit=[list(map(float, x)) for x in X])
+            if len(pdf):
+                nearness = np.vstack(pdf["_unit"].to_numpy()) @ centers.T
+                yield pdf.assign(_cells=np.argsort(-nearness, axis=1, kind="stable")[:, :probes].tolist())
 
     return assign
 
 
-def _cell_ranks(centers: np.ndarray):
-    """Position of the hit's cell among the query's cells ordered by closeness (0 = nearest)."""
-
-    def rank(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.vstack(pdf["_unit"].to_numpy())
-            order = np.argsort(-(X @ centers.T), axis=1)
-            pos = [int(np.nonzero(order[i] == c)[0][0]) for i, c in enumerate(pdf["cell"].to_numpy())]
-            yield pd.DataFrame({"pos": pos})
-
-    return rank
-
-
-def calibrate_probes(q: DataFrame, c_cells: DataFrame, candidates: DataFrame, queries: DataFrame,
-                     centers: np.ndarray, k: int, target: float, sample_rows: int, block_rows: int, seed: int) -> int:
-    """Smallest probe count whose recall on a query sample reaches ``target`` against the exact search."""
-    nq = q.count()
-    frac = min(1.0, sample_rows / max(nq, 1))
-    sample_ids = q.sample(fraction=frac, seed=seed).select("qid")
-    truth = exact_search(queries.join(sample_ids, "qid", "left_semi"), candidates, k, block_rows)
-    pairs = truth.join(q.select(F.col("qid").alias("query_id"), "_unit"), "query_id").join(
-        c_cells.select(F.col("cid").alias("hit_id"), "cell"), "hit_id")
-    pos = sorted(r["pos"] for r in pairs.select("_unit", "cell").mapInPandas(_cell_ranks(centers), "pos int").collect())
-    if not pos:
-        return 1
-    need = pos[min(len(pos) - 1, max(0, math.ceil(target * len(pos)) - 1))]
-    return int(need) + 1
-
-
-def approximate_search(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int | None = None,
-                       probes: int | None = None, block_rows: int = 2048, seed: int = 7, target_recall: float = 0.95,
-                       sample_rows: int = 256) -> DataFrame:
+def approximate_search(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int = 64, probes: int = 44,
+                       block_rows: int = 2048, seed: int = 7, fit_rows: int = 20_000) -> DataFrame:
     """Cosine top-k through k-means cells (inverted-file search) with an exact fallback.
 
     Candidates live in their nearest cell; a query scans its ``probes`` nearest
-    cells. Without a probe count, it is calibrated on a sample of queries: the
-    smallest count whose recall against the exact search reaches
-    ``target_recall``. Cells larger than ``block_rows`` are split into
-    sub-blocks so no group is unbounded. Every returned score is the exact
-    cosine. Queries with fewer than k hits while enough candidates exist are
-    re-run exactly.
+    cells of ``cells``, whatever the number of rows. More probes find more of
+    the exact hits; more cells with the same probes scan less. The centres are
+    fitted on at most ``fit_rows`` candidates, chosen by a hash of their ids;
+    every candidate is indexed. Large cells are cut into groups of bounded size
+    (see :func:`blocked_topk`). Every returned score is the exact cosine.
+    Queries with fewer than k hits while enough candidates exist are re-run
+    exactly.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -360,29 +321,15 @@ def approximate_search(queries: DataFrame, candidates: DataFrame, k: int = 5, ce
     spark = queries.sparkSession
     results = []
     for dim in dims:
-        cd = c.filter(F.col("_dim") == dim)
-        qd = q.filter(F.col("_dim") == dim)
-        n = cd.count()
-        n_cells = cells or max(1, int(math.sqrt(n)))
-        model = KMeans(k=n_cells, seed=seed, featuresCol="_v", maxIter=20).fit(cd.select(array_to_vector("_unit").alias("_v")))
+        cd, qd = (df.filter(F.col("_dim") == dim) for df in (c, q))
+        sample = cd.orderBy(F.xxhash64("cid"), "cid").limit(fit_rows).select(array_to_vector("_unit").alias("_v"))
+        model = KMeans(k=cells, seed=seed, featuresCol="_v", maxIter=20).fit(sample)
         centers = np.array([np.asarray(x) / (np.linalg.norm(x) or 1.0) for x in model.clusterCenters()])
-        schema = "id long, _dim int, _unit array<double>, _cells array<int>"
-        cell_of = _nearest_cells(centers, 1)
-        cc = cd.select(F.col("cid").alias("id"), "_dim", "_unit").mapInPandas(cell_of, schema)
-        cc = cc.select(F.col("id").alias("cid"), "_dim", "_unit", F.col("_cells")[0].alias("cell")).checkpoint()
-        p = probes or calibrate_probes(qd, cc, candidates, queries, centers, k, target_recall, sample_rows,
-                                       block_rows, seed)
-        probe_of = _nearest_cells(centers, min(p, len(centers)))
-        sizes = cc.groupBy("cell").agg(F.count("*").alias("_size"))
-        splits = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / block_rows)).cast("int").alias("_parts"))
-        cc = cc.join(splits, "cell").withColumn("_sub", F.pmod(F.xxhash64("cid"), F.col("_parts")))
-        qc = qd.select(F.col("qid").alias("id"), "_dim", "_unit").mapInPandas(probe_of, schema)
-        qc = qc.select(F.col("id").alias("qid"), "_dim", "_unit", F.explode("_cells").alias("cell"))
-        qc = qc.join(splits, "cell").withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        blk = F.col("cell") * 1_000_003 + F.col("_sub")
-        hits = blocked_topk(qc.withColumn("blk", blk).select("blk", "qid", "_dim", "_unit"),
-                            cc.withColumn("blk", blk).select("blk", "cid", "_dim", "_unit"), k)
-        results.append(rank_hits(hits, k))
+        schema = "{} long, _dim int, _unit array<double>, _cells array<long>"
+        cc = cd.mapInPandas(_nearest_cells(centers, 1), schema.format("cid"))
+        qc = qd.mapInPandas(_nearest_cells(centers, probes), schema.format("qid"))
+        placed = [df.withColumn("blk", F.explode("_cells")).drop("_cells").checkpoint() for df in (qc, cc)]
+        results.append(rank_hits(blocked_topk(*placed, k, block_rows), k))
     approx = results[0] if results else spark.createDataFrame([], "query_id long, rank int, hit_id long, score double")
     for r in results[1:]:
         approx = approx.unionByName(r)
