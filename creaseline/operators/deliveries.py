@@ -59,8 +59,12 @@ def of_known_matches(df: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def distinct_balls(balls: DataFrame) -> DataFrame:
-    """Distinct feed rows: an exact repeat counts once."""
-    return balls.dropDuplicates()
+    """Distinct feed rows: an exact repeat counts once.
+
+    Dealing the rows out by match first lets later joins and groupings on the
+    match id use the same shuffle.
+    """
+    return balls.repartition("ID").dropDuplicates()
 
 
 def fact_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def fact_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 def matches_with_deliveries(matches: DataFrame, balls: DataFrame) -> DataFrame:
     """Match rows whose ``match_number`` occurs as a feed ``ID``."""
-    ids = balls.select(F.col("ID").alias("match_number"))
+    ids = balls.select(F.col("ID").alias("match_number")).distinct()
     return matches.join(ids, "match_number", "left_semi")
 
 

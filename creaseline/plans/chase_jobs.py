@@ -180,6 +180,13 @@ def train(spark: SparkSession, rows: DataFrame, model_path: str | None = None) -
     return model, path
 
 
+def question_model(spark: SparkSession, root: str) -> str:
+    """Train the chase model on every recorded chase and save it; returns its folder."""
+    path = fresh_folder(spark, "chase-model")
+    ch.save_model(spark, ch.fit_chase_model(states(spark, root)), path)
+    return path
+
+
 def chase_model_training(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train on a match-grouped split; report held-out ROC-AUC and the row counts of each side."""
     rows = split_states(spark, root)

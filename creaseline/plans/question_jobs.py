@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.operators import analytics as an
@@ -11,16 +11,17 @@ from creaseline.plans.analytics_jobs import GoldViews
 
 
 class QuestionContext:
-    """Gold-derived vocabularies and the question log of one league folder."""
+    """Gold-derived vocabularies and the question log of one league folder, or other ``questions``."""
 
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False, questions: DataFrame | None = None):
+        self._questions = questions
         self.g = GoldViews(spark, root, materialize)
         self.t = self.g.t
         self._dictionary: DataFrame | None = None
 
     @property
     def questions(self) -> DataFrame:
-        return self.t.questions
+        return self.t.questions if self._questions is None else self._questions
 
     @property
     def dictionary(self) -> DataFrame:
@@ -113,17 +114,21 @@ def lookup_or_top(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 class QuestionLinks:
-    """Every per-question link, materialised once (checkpointed) because each later step reads them."""
+    """Every per-question link, materialised once (checkpointed) because each later step reads them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``model_path`` is a saved chase model; without one, a model is trained on
+    every recorded chase when an answer needs it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, questions: DataFrame | None = None, model_path: str | None = None):
         from creaseline.operators import evidence as ev
-        from creaseline.plans.chase_jobs import FIXED_MODEL
         from creaseline.session import work_root
 
         work_root(spark)
         # Many separate jobs read the same Gold tables here, so each is built once and checkpointed;
         # single-query jobs stay lazy, where Spark reuses identical shuffles inside one plan.
-        c = QuestionContext(spark, root, materialize=True)
+        c = QuestionContext(spark, root, materialize=True, questions=questions)
+        self.spark, self.root, self.model_path = spark, root, model_path
         self.c = c
         q = c.questions
         dictionary = c.dictionary
@@ -137,9 +142,26 @@ class QuestionLinks:
         self.matchups = ln.link_matchups(q, players, c.g.matchups).checkpoint()
         self.features = ln.extract_fields(q).checkpoint()
         self.tags = ev.tag_topics(q, self.players, self.teams, self.venues, self.matchups, self.mentions).checkpoint()
+
+    def probability(self) -> Column:
         from creaseline.operators import chase as ch
+        from creaseline.plans.chase_jobs import question_model
+
+        self.model_path = self.model_path or question_model(self.spark, self.root)
+        return ch.win_probability(ch.load_model(self.spark, self.model_path))
+
+    def seasons(self) -> DataFrame:
+        """Answers to the questions tagged as being about a season."""
+        from creaseline.operators import seasons as se
 
-        self.probability = ch.win_probability(FIXED_MODEL)
+        t = self.c.t
+        asked = ln.distinct_questions(self.c.questions).join(self.tags.filter("season").select("question_id"), "question_id")
+        return se.season_answers(asked, self.players, t.aliases, se.season_team_record(t.balls, t.matches, t.aliases), se.season_batting(t.balls, t.matches))
+
+    def report(self, evidence: DataFrame) -> DataFrame:
+        from creaseline.operators import evidence as ev
+
+        return ev.evidence_report(self.tags, evidence, self.c.questions, self.seasons())
 
     def gold(self) -> dict[str, DataFrame]:
         return {
@@ -154,7 +176,7 @@ class QuestionLinks:
         from creaseline.operators import evidence as ev
 
         return ev.evidence_rows(self.tags, self.players, self.teams, self.venues, self.matchups, self.features,
-                                self.gold(), self.probability, self.mentions)
+                                self.gold(), self.probability(), self.mentions)
 
 
 def tag_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -176,10 +198,31 @@ def evidence_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def evidence_report(spark: SparkSession, root: str) -> DataFrame:
     """A deterministic templated answer per logged question."""
+    links = QuestionLinks(spark, root)
+    return links.report(links.evidence().checkpoint())
+
+
+def season_question_answers(spark: SparkSession, root: str, answers: str | None = None) -> DataFrame:
+    """Answers to questions about one season; the worded answers are also written to ``answers``, a new folder by default."""
     from creaseline.operators import evidence as ev
+    from creaseline.operators import seasons as se
+    from creaseline.session import fresh_folder
+
+    c = QuestionContext(spark, root)
+    asked = ln.distinct_questions(c.questions).filter(ev.cue(F.col("text"), ev.SEASON_CUES))
+    teams, batting = se.season_team_record(c.t.balls, c.t.matches, c.t.aliases), se.season_batting(c.t.balls, c.t.matches)
+    path = answers or fresh_folder(spark, "season-answers")
+    se.season_answers(asked, ln.link_players(c.questions, c.players), c.t.aliases, teams, batting).write.parquet(path)
+    return spark.read.parquet(path).drop("answer")
 
-    links = QuestionLinks(spark, root)
-    return ev.evidence_report(links.tags, links.evidence().checkpoint(), links.c.questions)
+
+def question_win_probability(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The chase model's probability for every question that states chase figures; null when one is missing."""
+    from creaseline.operators import chase as ch
+    from creaseline.plans.chase_jobs import question_model
+
+    model = ch.load_model(spark, model_path or question_model(spark, root))
+    return extract_fields(spark, root).select("question_id", ch.win_probability(model).alias("win_probability"), "missing")
 
 
 # Gold sources each topic may retrieve documents from.
@@ -235,11 +278,9 @@ def question_retrieval(spark: SparkSession, root: str, min_score: float = 0.45)
 
 def question_answering(spark: SparkSession, root: str) -> DataFrame:
     """Whole question job: links, topics, Gold evidence, retrieved documents, chase score and a templated answer."""
-    from creaseline.operators import evidence as ev
-
     links = QuestionLinks(spark, root)
     evidence = links.evidence().checkpoint()
-    report = ev.evidence_report(links.tags, evidence, links.c.questions)
+    report = links.report(evidence)
     hits = retrieve(links).groupBy("question_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("_hits"))
     prob = evidence.filter(F.col("source") == "chase_model").select(

@@ -19,7 +19,7 @@ def test_tags(links):
     for qid, r in tags.items():
         t = (texts[qid] or "").lower()
         if "year by year" in t or " season " in f" {t} ":
-            assert r["unsupported"]
+            assert r["season"]
         if not t.strip():
             assert r["topics"] == []
         if "toss" in t.split():
@@ -43,11 +43,9 @@ def test_evidence_and_metrics(links):
 
 
 def test_report_is_deterministic_and_guarded(links):
-    from creaseline.operators import evidence as e
-
     ev = links.evidence().checkpoint()
-    a = {r["question_id"]: r["answer"] for r in e.evidence_report(links.tags, ev, links.c.questions).collect()}
-    b = {r["question_id"]: r["answer"] for r in e.evidence_report(links.tags, ev, links.c.questions).collect()}
+    a = {r["question_id"]: r["answer"] for r in links.report(ev).collect()}
+    b = {r["question_id"]: r["answer"] for r in links.report(ev).collect()}
     assert a == b and all(a.values())
     texts = {r["question_id"]: r["text"] for r in links.c.questions.collect()}
     for qid, ans in a.items():
@@ -65,3 +63,52 @@ def test_retrieval_and_answering(spark, sf001, links):
         assert topic in allowed[r["question_id"]]
     out = qj.question_answering(spark, sf001)
     assert out.count() == links.c.questions.select("question_id").distinct().count()
+
+
+# Invented questions: what they are about, sources of the answer, and words it must hold.
+ASKED = [
+    ("Which team has the best win percentage?", {"team"}, {"team_performance"}, "win percentage"),
+    ("How did Ashvale Titans do in season 2019?", {"team"}, set(), "In season 2019 Ashvale Titans won"),
+    ("How did Kestrel Gate Chargers do in season 2019?", set(), set(), "In season 2019 Kestrel Gate Royals won"),
+    ("Was the season good for Ashvale Titans?", {"team"}, set(), "Name one season"),
+    ("Season 1999 for Ashvale Titans", {"team"}, set(), "no clear record"),
+    ("Season 2019 or 2020 for Ashvale Titans", {"team"}, set(), "Name one season"),
+    ("Should Ashvale Titans chase at Northbank Stadium?", {"team", "venue"}, {"team_performance", "venue_strategy"}, "separate facts"),
+    ("Which phase has the fastest run rate?", {"phase"}, {"phase_analysis"}, "Powerplay"),
+    ("Who bowls best in the death overs, which bowler?", {"phase"}, {"phase_analysis"}, "no bowler-by-phase grain"),
+    ("How much does the toss matter?", {"toss"}, {"toss_analysis"}, "win percentage"),
+    ("What are the strengths of Ashvale Titans?", {"team"}, {"team_performance"}, "win records only"),
+    ("Win probability with runs_required=12, balls_remaining=28", set(), set(), "Chase features missing"),
+    ("Win probability with runs_required=12, balls_remaining=28, wickets_remaining=5, current_run_rate=8.0, required_run_rate=2.57", set(), {"chase_model"}, "Estimated win probability"),
+    ("Nice weather today", set(), set(), "No supporting evidence"),
+    ("", set(), set(), "The question is empty."),
+]
+
+
+def test_worked_questions(spark, sf001):
+    asked = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(ASKED)], "question_id long, text string")
+    links = qj.QuestionLinks(spark, sf001, asked)
+    evidence = links.evidence().checkpoint()
+    topics = {r["question_id"]: set(r["topics"]) for r in links.tags.collect()}
+    answers = {r["question_id"]: r for r in links.report(evidence).collect()}
+    for i, (text, about, sources, words) in enumerate(ASKED):
+        assert topics[i] == about, text
+        assert words in answers[i]["answer"] and set(answers[i]["sources"]) == sources, (text, answers[i])
+    from creaseline.operators import evidence as e
+
+    rates = [r["value"] for r in e.evidence_metrics(evidence).filter("question_id = 0 and label like '%win_percentage'").collect()]
+    best = links.teams_merged.agg(F.max("win_percentage")).first()[0]
+    assert max(rates) == float(best)
+
+
+def test_season_answers_come_from_that_season(spark, sf001):
+    found = {r["question_id"]: r for r in qj.season_question_answers(spark, sf001).collect()}
+    assert {r["status"] for r in found.values()} <= {"answered", "refused"} and found
+    for r in found.values():
+        figures = (r["matches"], r["wins"], r["runs"])
+        assert (figures == (None, None, None)) == (r["status"] == "refused")
+
+
+def test_probabilities_come_from_the_trained_model(spark, sf001):
+    rows = qj.question_win_probability(spark, sf001).collect()
+    assert rows and all((r["win_probability"] is None) == bool(r["missing"]) for r in rows)
