@@ -54,3 +54,10 @@ def r2_hundredths(num_hundredths, den) -> Column:
     n = _col(num_hundredths).cast("long")
     d = _col(den).cast("long")
     return F.when(d > 0, _floor_div(n * 2 + d, d * 2).cast("double") / 100.0)
+
+
+def signed_ratio(num, den, digits: int) -> Column:
+    """``num / den`` rounded to ``digits`` decimals, halves away from zero, for a numerator of either sign."""
+    n, d, scale = _col(num).cast("long"), _col(den).cast("long"), 10**digits
+    size = _floor_div(F.abs(n) * 2 * scale + d, d * 2).cast("double") / scale
+    return F.when(d > 0, F.when(n < 0, -size).otherwise(size))

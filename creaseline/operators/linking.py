@@ -40,11 +40,11 @@ def mention_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     ``texts``: (id, text); ``names``: (kind, name). Blank texts mention nothing.
     """
     t = texts.filter(~is_blank("text")).select("id", padded(clean_phrase("text")).alias("_pt"))
-    toks = t.select("id", "_pt", F.explode(F.array_distinct(F.split(F.trim("_pt"), " "))).alias("_tok"))
+    toks = t.select("id", F.explode(F.array_distinct(F.split(F.trim("_pt"), " "))).alias("_tok"))
     n = names.select("kind", "name", clean_phrase("name").alias("_cn")).filter(F.col("_cn") != "")
     n = n.select("kind", "name", padded("_cn").alias("_pn"), _longest_token(F.col("_cn")).alias("_tok"))
-    j = toks.join(n, "_tok", "inner").filter(F.col("_pt").contains(F.col("_pn")))
-    return j.select("id", "kind", "name").distinct()
+    candidates = toks.join(n, "_tok", "inner").drop("_tok")
+    return candidates.join(t, "id").filter(F.col("_pt").contains(F.col("_pn"))).select("id", "kind", "name").distinct()
 
 
 def entity_mentions(questions: DataFrame, dictionary: DataFrame) -> DataFrame:

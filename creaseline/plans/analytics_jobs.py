@@ -17,6 +17,7 @@ from creaseline.operators import analytics as an
 from creaseline.operators import gold
 from creaseline.plans import gold_jobs as gj
 from creaseline.plans import sqltext as q
+from creaseline.session import stored
 from creaseline.sources.tables import League
 
 
@@ -32,16 +33,12 @@ class GoldViews:
         self.t = League(spark, root)
         self.materialize = materialize
         self._built: dict[str, DataFrame] = {}
-        if materialize:
-            from creaseline.session import work_root
-
-            work_root(spark)
 
     def _get(self, name: str, build) -> DataFrame:
         if not self.materialize:
             return build()
         if name not in self._built:
-            self._built[name] = build().checkpoint()
+            self._built[name] = stored(build(), name)
         return self._built[name]
 
     def _fact(self) -> tuple[DataFrame, bool]:

@@ -34,7 +34,7 @@ from creaseline.operators import gold
 from creaseline.operators import incremental as inc
 from creaseline.operators import quality as qc
 from creaseline.plans.quality_jobs import reconcile
-from creaseline.session import work_root
+from creaseline.session import stored, work_root
 from creaseline.sources import published, versioned
 
 GOLD_KEYS = {
@@ -93,12 +93,11 @@ class RefreshResult:
 def build_gold(balls: DataFrame, matches: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
     """The eight Gold tables from one deduplicated fact.
 
-    The distinct deliveries of known matches are computed once and
-    checkpointed, so the feed is shuffled for deduplication once per run
+    The distinct deliveries of known matches are computed and written
+    once, so the feed is shuffled for deduplication once per run
     rather than once per table; every table then aggregates the fact.
     """
-    work_root(balls.sparkSession)
-    fact = dv.fact_deliveries(balls, matches).checkpoint()
+    fact = stored(dv.fact_deliveries(balls, matches), "fact")
     return {
         "top_batsmen": gold.top_batsmen(fact, matches, prepared=True),
         "top_bowlers": gold.top_bowlers(fact, matches, prepared=True),

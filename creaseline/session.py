@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "creaseline") -> SparkSession:
@@ -47,6 +47,16 @@ def work_root(spark: SparkSession) -> str:
     return (spark.sparkContext.getCheckpointDir() or folder).rstrip("/")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to a new Parquet folder under the work root and read back.
+
+    For tables that several later steps read: each step reads only its columns.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

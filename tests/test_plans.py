@@ -55,3 +55,14 @@ def test_results_do_not_depend_on_layout(spark, sf001):
     matches = t.matches.repartition(3)
     for build in (gold.player_matchups, gold.top_batsmen, gold.venue_strategy, gold.phase_analysis):
         assert rows_of(build(reordered, matches)) == rows_of(build(t.balls, t.matches))
+
+
+def test_head_to_head_shuffles_the_feed_once(spark, sf0001):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = plan_text(g.player_matchups(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    # The feed and the match ids by match, then the partial sums by pair.
+    assert text.split("\n\n")[0].count("Exchange") <= 3
