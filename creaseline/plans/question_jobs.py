@@ -235,7 +235,11 @@ TOPIC_SOURCES = {
 }
 
 
-def retrieve(links: QuestionLinks, k: int = 4, min_score: float = 0.45) -> DataFrame:
+#: The least score of a hit: short questions share few words with a document that lists many figures.
+QUESTION_SCORE = 0.25
+
+
+def retrieve(links: QuestionLinks, k: int = 4, min_score: float = QUESTION_SCORE) -> DataFrame:
     """Embed each question, search the Gold documents of its topics' sources, keep consistent hits."""
     from creaseline.operators import retrieval as rt
     from creaseline.plans.retrieval_jobs import document_sources
@@ -271,7 +275,7 @@ def retrieve(links: QuestionLinks, k: int = 4, min_score: float = 0.45) -> DataF
     return kept.select("query_id", "rank", "id", "source", "key", "score").withColumnRenamed("query_id", "question_id")
 
 
-def question_retrieval(spark: SparkSession, root: str, min_score: float = 0.45) -> DataFrame:
+def question_retrieval(spark: SparkSession, root: str, min_score: float = QUESTION_SCORE) -> DataFrame:
     """Top document hits per logged question within its topics' sources, consistent with its resolved entities."""
     return retrieve(QuestionLinks(spark, root), 4, min_score)
 

@@ -61,6 +61,8 @@ def test_retrieval_and_answering(spark, sf001, links):
     for r in hits:
         topic = {v: k for k, v in qj.TOPIC_SOURCES.items()}[r["source"]]
         assert topic in allowed[r["question_id"]]
+    kept = {r["source"] for r in qj.retrieve(links).select("source").distinct().collect()}
+    assert kept >= {"player_form", "team_performance", "venue_strategy", "phase_analysis"}
     out = qj.question_answering(spark, sf001)
     assert out.count() == links.c.questions.select("question_id").distinct().count()
 
