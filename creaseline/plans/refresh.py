@@ -8,7 +8,7 @@ Order of work, all checks before any write:
    from the source fails the run;
 3. the candidate delivery fact: stored rows of unchanged matches plus rebuilt
    rows of changed ones; Gold tables; reconciliation and Gold key checks;
-4. publish: delivery fact (only partitions of changed matches), Gold snapshots
+4. publish: delivery fact (only the rows of changed matches), Gold snapshots
    that differ, leaderboard exports, the run record, the manifest, and last
    the store's state, which the next refresh starts from. A run stopped
    half-way is simply redone.
@@ -86,8 +86,8 @@ class RefreshResult:
     report: list[tuple[str, bool]]
     state: StoreState
     record: DataFrame
-    changed: int = 0
-    error: str | None = None
+    changed: int = 0  # new matches included
+    new: int = 0
 
 
 def build_gold(balls: DataFrame, matches: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
@@ -211,10 +211,10 @@ def refresh(
     if state.silver is None:
         prior_manifest = None
     changed = inc.changed_matches(current, prior_manifest).checkpoint()
-    n_changed = changed.count()
+    n_changed, n_new = changed.agg(F.count("*"), F.count_if(F.col("change") == "new")).first()
 
     if state.silver is None:
-        candidate = dv.silver_deliveries(src.balls, src.matches)
+        rebuilt = candidate = dv.silver_deliveries(src.balls, src.matches)
     else:
         rebuilt = dv.silver_deliveries(
             inc.changed_scope(src.balls, changed, "ID"), inc.changed_scope(src.matches, changed, "match_number")
@@ -228,13 +228,13 @@ def refresh(
         keys = gold_key_violations(tables).collect()
         report += [(r["check"], r["violations"] == 0) for r in keys]
         if not all(ok for _, ok in report):
-            return RefreshResult(False, report, state, _empty_record(spark), n_changed)
+            return RefreshResult(False, report, state, _empty_record(spark), n_changed, n_new)
 
     new_state = state
     if state.silver is None:
         new_state = replace(new_state, silver=versioned.write_full(candidate, state.folder("silver")))
     elif n_changed:
-        new_state = replace(new_state, silver=versioned.write_incremental(candidate, state.silver, changed))
+        new_state = replace(new_state, silver=versioned.write_incremental(rebuilt, state.silver, changed))
 
     gold_paths = dict(state.gold)
     any_gold_change = False
@@ -275,7 +275,7 @@ def refresh(
 
     published.publish(spark, state.root, json.dumps(asdict(new_state)))
     report.append(("published", True))
-    return RefreshResult(True, report, new_state, record, n_changed)
+    return RefreshResult(True, report, new_state, record, n_changed, n_new)
 
 
 def gold_tables(spark: SparkSession, state: StoreState) -> dict[str, DataFrame]:

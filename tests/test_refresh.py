@@ -79,10 +79,8 @@ def test_full_rerun_and_incremental(spark, clean):
     assert after.changed == len(later) + len(trimmed)
     merged = versioned.read_version(spark, after.state.silver)
     assert rows_of(merged) == rows_of(dv.silver_deliveries(clean.balls, clean.matches))
-    rewritten = set(versioned.rewritten_parts(spark, before.state.silver, after.state.silver))
-    changed = merged.filter(F.col("match_id").isin([str(i) for i in later + trimmed]))
-    want = {r["part"] for r in changed.select(versioned.season_bucket(versioned.SEASON_BUCKETS).alias("part")).distinct().collect()}
-    assert rewritten == want
+    written = versioned.newest_layer(spark, after.state.silver)
+    assert rows_of(written.select("match_id").distinct()) == rows_of(merged.select("match_id").filter(F.col("match_id").isin([str(i) for i in later + trimmed])).distinct())
     manifest = spark.read.parquet(after.state.manifest)
     assert manifest.count() == clean.matches.count()
 
@@ -151,4 +149,4 @@ def test_a_refresh_continues_from_the_last_one(spark, clean):
     changed = save_sources(rf.Sources(balls, clean.matches, clean.roster, clean.teams, clean.aliases), store_root())
     assert incremental_refresh(spark, changed, store).count() == 1
     last = rf.load_state(spark, store)
-    assert len(versioned.rewritten_parts(spark, first.silver, last.silver)) == 1
+    assert [r[0] for r in versioned.newest_layer(spark, last.silver).select("match_id").distinct().collect()] == [str(one)]

@@ -52,13 +52,14 @@ def test_versions_may_be_empty_and_matches_may_move(spark):
     ids = lambda *i: spark.createDataFrame([(x,) for x in i], "match_id string")
     make = lambda r: spark.createDataFrame(r, FACT)
     read = lambda v: sorted(map(tuple, versioned.read_version(spark, v).collect()), key=str)
-    first = versioned.write_full(make([]), fresh_folder(spark, "fact"), buckets=3)
+    first = versioned.write_full(make([]), fresh_folder(spark, "fact"))
     assert read(first) == []
     second = versioned.write_incremental(make(rows), first, ids("1", "2", "3", "4"))
     assert read(second) == sorted(rows, key=str)
     moved = [("1", dt.date(2021, 5, 1), 5), *rows[1:]]
     third = versioned.write_incremental(make(moved), second, ids("1"))
     assert read(third) == sorted(moved, key=str) and read(second) == sorted(rows, key=str)
+    assert [r["match_id"] for r in versioned.newest_layer(spark, third).collect()] == ["1"]
     last = versioned.write_incremental(make([]), third, ids("1", "2", "3", "4"))
     assert read(last) == [] and versioned.read_version(spark, last).columns == ["match_id", "match_date", "runs"]
 
