@@ -150,12 +150,8 @@ class IndexRejected(ValueError):
     """The batch was empty or held vectors of the wrong dimension; the index is unchanged."""
 
 
-def index_refresh(prior: DataFrame | None, docs: DataFrame, sources: Sequence[str] = GOLD_SOURCES) -> DataFrame:
-    """The new index: validate the batch, drop prior entries of ``sources``, upsert documents by id.
-
-    Validation runs before anything is built: an empty batch, or vectors whose
-    length differs from each other or from the prior index, are rejected.
-    """
+def check_batch(prior: DataFrame | None, docs: DataFrame) -> None:
+    """Rejects an empty batch, and vectors whose length differs from each other or from the prior index."""
     dims = docs.agg(F.count("*").alias("n"), F.min(F.size("vector")).alias("lo"), F.max(F.size("vector")).alias("hi")).first()
     if not dims["n"]:
         raise IndexRejected("empty document batch")
@@ -165,6 +161,14 @@ def index_refresh(prior: DataFrame | None, docs: DataFrame, sources: Sequence[st
         p = prior.agg(F.min(F.size("vector")).alias("d")).first()["d"]
         if p is not None and p != dims["lo"]:
             raise IndexRejected(f"vector length {dims['lo']} differs from the index dimension {p}")
+
+
+def index_refresh(prior: DataFrame | None, docs: DataFrame, sources: Sequence[str] = GOLD_SOURCES) -> DataFrame:
+    """The new index: validate the batch, drop prior entries of ``sources``, upsert documents by id.
+
+    Validation (:func:`check_batch`) runs before anything is built.
+    """
+    check_batch(prior, docs)
     fresh = docs.select("id", "source", "key", "text", "vector").dropDuplicates(["id"])
     if prior is None:
         return fresh
@@ -172,6 +176,20 @@ def index_refresh(prior: DataFrame | None, docs: DataFrame, sources: Sequence[st
     return keep.select("id", "source", "key", "text", "vector").unionByName(fresh)
 
 
+def document_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """``(source, key, text, action)`` per document in either set, which are told apart by their metadata.
+
+    The action is insert, update, delete or keep; ``text`` is that of ``after``.
+    """
+    nothing = F.lit(None).cast("string")
+    both = after.select("source", "key", "text", nothing.alias("old"), F.to_json("metadata").alias("new"))
+    if before is not None:
+        both = both.unionByName(before.select("source", "key", nothing.alias("text"), F.to_json("metadata").alias("old"), nothing.alias("new")))
+    found = both.groupBy("source", "key").agg(*[F.max(c).alias(c) for c in ("text", "old", "new")])
+    action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(F.col("old") != F.col("new"), "update").otherwise("keep")
+    return found.select("source", "key", "text", action.alias("action"))
+
+
 # ---------------------------------------------------------------------------
 # Search
 

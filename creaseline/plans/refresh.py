@@ -221,7 +221,8 @@ def refresh(
         )
         candidate = inc.silver_candidate(versioned.read_version(spark, state.silver), rebuilt, changed)
 
-    tables = build_gold(src.balls, src.matches, src.aliases)
+    # Checks, comparisons and exports read the tables several times.
+    tables = {name: stored(df, name) for name, df in build_gold(src.balls, src.matches, src.aliases).items()}
     if not skip_gate:
         recon = reconcile(src.balls, src.matches, candidate, tables).collect()
         report += [(r["check"], bool(r["passed"])) for r in recon]
@@ -251,9 +252,8 @@ def refresh(
     new_state = replace(new_state, gold=gold_paths)
 
     if any_gold_change:
-        stored = {n: spark.read.parquet(p) for n, p in gold_paths.items()}
         folder = state.folder("exports", f"e-{run_id}")
-        export_boards(leaderboard_boards(stored), folder)
+        export_boards(leaderboard_boards(tables), folder)
         new_state = replace(new_state, exports=folder)
 
     counts = inc.source_counts(src.balls, src.matches, src.roster, src.teams).first()

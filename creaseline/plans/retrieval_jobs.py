@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators import retrieval as rt
 from creaseline.plans.analytics_jobs import GoldViews
-from creaseline.session import fresh_folder, work_root
+from creaseline.session import fresh_folder, stored, work_root
 from creaseline.sources import published
 from creaseline.sources.tables import League
 
@@ -56,6 +58,42 @@ def vector_index_refresh(spark: SparkSession, root: str, index: str | None = Non
     return published.read_table(spark, base).select("id", "source", "key", F.size("vector").cast("int").alias("dim"))
 
 
+def published_documents(spark: SparkSession, base: str) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """The Gold tables published under ``base`` and the index of their documents."""
+    state = json.loads(published.current(spark, base) or '{"tables": {}, "index": null}')
+    tables = {name: spark.read.parquet(path) for name, path in state["tables"].items()}
+    return tables, spark.read.parquet(state["index"]) if state["index"] else None
+
+
+def publish_and_reindex(tables: dict[str, DataFrame], base: str, encoder=None) -> DataFrame:
+    """Publish fresh Gold tables under ``base`` together with the index of their documents.
+
+    Returns ``(source, key, action)`` per document. Only inserted and updated
+    documents are embedded; deleted ones leave the index, and entries of other
+    sources stay. Tables and index are written beside the old ones, which stay
+    current until both are complete. Without changes nothing is published.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    work_root(spark)
+    folder = f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    old, index = published_documents(spark, base)
+    paths = {name: f"{folder}/{name}" for name in tables}
+    for name, df in tables.items():
+        df.write.parquet(paths[name])
+    fresh = {name: spark.read.parquet(path) for name, path in paths.items()}
+    changes = rt.document_ids(rt.document_changes(rt.gold_documents(old) if old else None, rt.gold_documents(fresh))).checkpoint()
+    changed = changes.filter("action != 'keep'")
+    if not changed.isEmpty():
+        entries = ["id", "source", "key", "text", "vector"]
+        new = stored(rt.embed(changed.filter("action != 'delete'"), encoder=encoder).select(*entries), "embedded")
+        if not new.isEmpty():
+            rt.check_batch(index, new)
+        kept = index.join(changed.select("id"), "id", "left_anti").select(*entries).unionByName(new) if index else new
+        kept.write.parquet(f"{folder}/index")
+        published.publish(spark, base, json.dumps({"tables": paths, "index": f"{folder}/index"}))
+    return changes.select("source", "key", "action")
+
+
 def vector_search(spark: SparkSession, root: str, k: int = 5, sources: Sequence[int] | None = None) -> DataFrame:
     """Exact cosine top-k for every embedding row against all other rows."""
     return rt.vector_search(League(spark, root).embeddings, k, sources)

@@ -88,3 +88,35 @@ def test_index_is_extended_and_keeps_other_sources(spark, sf001, times):
     for _ in range(times):
         index = rj.vector_index_refresh(spark, sf001, base)
     assert index.count() == docs.count() + 2 and index.filter("source = 'commentary'").count() == 2
+
+
+def test_only_changed_documents_are_embedded(spark):
+    from creaseline.plans import retrieval_jobs as rj
+
+    schemas = {
+        "player_form": "batter string, matches_played long, total_runs long, avg_runs_per_match double, fours long, sixes long",
+        "team_performance": "team string, matches_played long, wins long, win_percentage double",
+        "venue_strategy": "venue string, matches long, avg_first_innings_score double, avg_second_innings_score double, chasing_win_percentage double",
+        "toss_analysis": "toss_decision string, matches long, toss_winner_wins long, win_percentage double",
+        "phase_analysis": "phase string, deliveries long, runs long, fours long, sixes long, wickets long",
+    }
+
+    def tables(*batters):
+        return {n: spark.createDataFrame([(b, 1, runs, 1.0, 0, 0) for b, runs in batters] if n == "player_form" else [], t) for n, t in schemas.items()}
+
+    def actions(found):
+        return {(r["key"], r["action"]) for r in found.collect()}
+
+    def fail(texts):
+        raise AssertionError("nothing to embed")
+
+    base = fresh_folder(spark, "published")
+    assert actions(rj.publish_and_reindex(tables(("A", 1), ("a", 2), ("C", 3)), base)) == {("A", "insert"), ("a", "insert"), ("C", "insert")}
+    short = lambda texts: [[1.0, 2.0]] * len(texts)
+    with pytest.raises(rj.rt.IndexRejected):
+        rj.publish_and_reindex(tables(("A", 5)), base, short)
+    assert {r["key"] for r in rj.published_documents(spark, base)[1].collect()} == {"A", "a", "C"}
+    changed = tables(("A", 1), ("a", 5), ("D", 4))
+    assert actions(rj.publish_and_reindex(changed, base)) == {("A", "keep"), ("a", "update"), ("C", "delete"), ("D", "insert")}
+    assert {r["key"] for r in rj.published_documents(spark, base)[1].collect()} == {"A", "a", "D"}
+    assert {a for _, a in actions(rj.publish_and_reindex(changed, base, fail))} == {"keep"}
