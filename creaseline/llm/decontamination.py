@@ -1,8 +1,9 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Five-word sequences of the items are looked up in every document. Those rare
-for their item point to places where a document may hold it, and a local
-alignment of the words there decides how much of the item it holds.
+Every copy that keeps enough of an item keeps some of its short word sequences,
+however the edits are spread. Each document's sequences are looked up among those
+of the items, and where it has as many of an item's as a copy must keep, a local
+alignment of the words decides how much of the item it holds.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.common import UNNAMED, checkpointed, document_key
@@ -50,41 +50,43 @@ def similarity(item: list[str], passage: list[str]) -> float:
 
 
 class Seeds:
-    """The word sequences of one block of items, ready to be looked up in documents."""
+    """The word sequences of items whose copies all keep ``run`` words in a row, ready to be looked up in documents.
 
-    def __init__(self, items: list[list[str]], words: int) -> None:
-        self.words = words
+    A copy with a score of ``share`` of the item's length has at most ``spare``
+    edits between the words it keeps, and they leave at least ``needed`` sequences
+    whole, at shifts that differ by ``spare`` at most.
+    """
+
+    def __init__(self, items: list[list[str]], run: int, share: float) -> None:
+        self.run = run
         self.vocabulary = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for item in items for w in item))}
-        keys, before, after = [], [], []
-        for item in items:
-            found = self.sequences(self.numbers(item))
-            keys.append(found)
-            before.append(np.arange(len(found)))
-            after.append(np.arange(len(found))[::-1])
-        every, place = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_inverse=True)
-        self.keys, self.before, self.after = every, np.zeros(len(every), np.int64), np.zeros(len(every), np.int64)
-        if len(every):
-            np.maximum.at(self.before, place, np.concatenate(before))
-            np.maximum.at(self.after, place, np.concatenate(after))
+        self.length = np.array([len(item) for item in items])
+        self.spare = np.floor((1 - share) * self.length + 1e-9).astype(np.int64)
+        self.needed = np.maximum(self.length - run + 1 - max(run - 1, 1) * self.spare, 1)
+        found = [self.sequences(self.numbers(item)) for item in items]
+        owner = np.repeat(np.arange(len(items)), [len(f) for f in found])
+        place = np.concatenate([np.arange(len(f)) for f in found])
+        every = np.concatenate(found)
+        order = np.argsort(every, kind="stable")
+        self.owner, self.place = owner[order], place[order]
+        self.keys, self.begin, self.count = np.unique(every[order], return_index=True, return_counts=True)
 
     def numbers(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
 
     def sequences(self, numbers: np.ndarray) -> np.ndarray:
         """A 64-bit hash for each sequence of words; 0 where a word is in no item."""
-        count = max(len(numbers) - self.words + 1, 0)
+        count = max(len(numbers) - self.run + 1, 0)
         mixed, known = np.zeros(count, np.uint64), np.ones(count, bool)
-        for i in range(self.words):
+        for i in range(self.run):
             part = numbers[i : i + count]
             mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
             known &= part > 0
         return np.where(known, mixed, 0).view(np.int64)
 
-    def passages(self, words: list[str]) -> Iterator[tuple[int, str, list[int]]]:
-        """Where the document may hold an item: first word, the words, and the sequences found there."""
-        if not len(self.keys):
-            return
+    def passages(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Where the document may hold an item: the item's number, the first word and the end."""
         found = self.sequences(self.numbers(words))
         places = np.flatnonzero(found)
         index = np.minimum(np.searchsorted(self.keys, found[places]), len(self.keys) - 1)
@@ -92,67 +94,69 @@ class Seeds:
         places, index = places[hit], index[hit]
         if not len(places):
             return
-        # An edited copy may be a quarter longer than the item.
-        starts = np.maximum(places - self.before[index] * 5 // 4 - self.words, 0)
-        ends = np.minimum(places + self.after[index] * 5 // 4 + 2 * self.words, len(words))
-        order = np.argsort(starts, kind="stable")
-        reach = np.maximum.accumulate(ends[order])
-        cuts = np.flatnonzero(starts[order][1:] > reach[:-1]) + 1
-        for group in np.split(np.arange(len(order)), cuts):
-            own = order[group]
-            first, last = int(starts[own].min()), int(ends[own].max())
-            yield first, " ".join(words[first:last]), np.unique(found[places[own]]).tolist()
-
-
-def _leaks_of_block(documents: DataFrame, items: DataFrame, words: int, least: float, rarity: float) -> DataFrame:
-    texts = {row.item: normal_words(row.text) for row in items.select("item", "text").collect()}
-    texts = {item: found for item, found in texts.items() if len(found) >= words}
-    seeds = Seeds(list(texts.values()), words)
-    spark = documents.sparkSession
+        count = self.count[index]
+        own = np.arange(count.sum()) + np.repeat(self.begin[index] - np.cumsum(count) + count, count)
+        item, shift = self.owner[own], np.repeat(places, count) - self.place[own]
+        order = np.lexsort((shift, item))
+        item, shift = item[order], shift[order]
+        last = np.arange(len(item)) + self.needed[item] - 1
+        inside = np.minimum(last, len(item) - 1)
+        enough = (last == inside) & (item[inside] == item) & (shift[inside] - shift <= self.spare[item])
+        item, shift = item[enough], shift[enough]
+        if not len(item):
+            return
+        starts = np.maximum(shift - self.spare[item], 0)
+        ends = np.minimum(shift + self.length[item] + self.spare[item], len(words))
+        cuts = np.flatnonzero((item[1:] != item[:-1]) | (starts[1:] > ends[:-1])) + 1
+        firsts, lasts = np.append(0, cuts), np.append(cuts, len(item)) - 1
+        yield from zip(item[firsts].tolist(), starts[firsts].tolist(), ends[lasts].tolist())
+
+
+def kept_run(length: int, share: float) -> int:
+    """How many words in a row every copy keeps that scores ``share`` of an item's ``length``."""
+    return -(-length // (int((1 - share) * length + 1e-9) + 1))
+
+
+def _leaks_of_block(documents: DataFrame, items: DataFrame, words: int, least: float) -> DataFrame:
+    share = 2 * least - 1  # the alignment score that gives this similarity
+    runs: dict[int, list[tuple[int, list[str]]]] = {}
+    for row in items.select("item", "text").collect():
+        if len(text := normal_words(row.text)) >= words:
+            runs.setdefault(min(kept_run(len(text), share), words), []).append((row.item, text))
+    blocks = [(Seeds([text for _, text in own], run, share), own) for run, own in runs.items()]
+
+    def held(document: list[str]) -> Iterator[tuple[int, float, int]]:
+        for seeds, own in blocks:
+            for number, start, end in seeds.passages(document):
+                item, text = own[number]
+                passage = document[start:end]
+                there = set(passage)
+                if sum(w in there for w in text) >= max(words, share * len(text) - 1e-9) and (found := similarity(text, passage)) >= least:
+                    yield item, found, start
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(k.as_py(), *p) for k, t in zip(batch.column("key"), batch.column("text")) for p in seeds.passages(normal_words(t.as_py()))]
+            rows = [(k.as_py(), *h) for k, t in zip(batch.column("key"), batch.column("text")) for h in held(normal_words(t.as_py()))]
             columns = list(zip(*rows)) or [[], [], [], []]
-            types = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "start", "passage", "seeds"])
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "item", "similarity", "start"])
 
-    found = checkpointed(
-        documents.select(document_key().alias("key"), "text").mapInArrow(find, "key long, start long, passage string, seeds array<long>")
-    )
-    seen = found.select("key", "start", F.explode("seeds").alias("seed"))
-    owners = [(item, seed) for item, own in texts.items() for seed in set(seeds.sequences(seeds.numbers(own)).tolist())]
-    owned = spark.createDataFrame(owners, "item long, seed long")
-    common = owned.join(seen.groupBy("seed").agg(F.count("*").alias("times")), "seed")
-    usual = F.percentile("times", F.lit(0.25)).over(Window.partitionBy("item"))
-    rare = common.withColumn("usual", usual).filter(F.col("times") <= rarity * F.col("usual")).select("item", "seed")
-    pairs = seen.join(rare, "seed").select("key", "start", "item").distinct()
-
-    @F.pandas_udf("double")
-    def compare(item: pd.Series, passage: pd.Series) -> pd.Series:
-        return pd.Series([similarity(texts[i], p.split(" ")) for i, p in zip(item, passage)], dtype="float64")
-
-    scored = found.select("key", "start", "passage").join(pairs, ["key", "start"]).withColumn("similarity", compare("item", "passage"))
-    return scored.filter(F.col("similarity") >= least).groupBy("key", "item").agg(
-        F.max("similarity").alias("similarity"), F.max_by("start", "similarity").alias("start")
-    )
+    return documents.select(document_key().alias("key"), "text").mapInArrow(find, "key long, item long, similarity double, start long")
 
 
-def leaks(documents: DataFrame, benchmark: DataFrame, words: int = 5, least: float = 0.8, rarity: float = 8.0, block_characters: int = 16_000_000) -> DataFrame:
+def leaks(documents: DataFrame, benchmark: DataFrame, words: int = 5, least: float = 0.8, block_characters: int = 16_000_000) -> DataFrame:
     """``(key, item_id, similarity, start)`` for every document and benchmark item that it holds.
 
-    ``least`` is the smallest :func:`similarity` that counts. A sequence is
-    rare, and so points to candidates, if documents hold it at most ``rarity``
-    times as often as the lower quartile of its item's sequences: phrases that
-    many texts share don't pair documents with items, while an item that leaked
-    into very many documents is found in all of them. ``start`` is the first
-    word of the passage that holds the item.
+    ``least`` is the smallest :func:`similarity` that counts; every passage that
+    reaches it is found, however many documents or items share its words.
+    ``start`` is the first word of the passage that holds the item.
 
     The benchmark is taken in blocks of about ``block_characters``, which bounds
-    what each task holds; every block reads all documents. Items of fewer than
-    ``words`` words can't be told from chance and match nothing. Null texts
-    hold nothing, repeated items are reported once for each id, and empty
-    tables give an empty result. Rows with the same key are one document.
+    what each task holds; every block reads all documents. Fewer than ``words``
+    words can't be told from chance: shorter items match nothing, and neither do
+    passages with fewer of an item's words. Null texts hold nothing, repeated
+    items are reported once for each id, and empty tables give an empty result.
+    Rows with the same key are one document.
     """
     items = checkpointed(
         benchmark.filter("text is not null").select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id())
@@ -161,7 +165,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, words: int = 5, least: flo
     blocks = size // block_characters + 1
     found = None
     for block in range(blocks):
-        own = _leaks_of_block(documents, items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), words, least, rarity)
+        own = _leaks_of_block(documents, items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), words, least)
         found = own if found is None else found.unionByName(own)
     best = found.join(items.select("item", "item_id"), "item").groupBy("key", "item_id")
     return best.agg(F.max("similarity").alias("similarity"), F.max_by("start", "similarity").alias("start"))

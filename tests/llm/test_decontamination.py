@@ -57,6 +57,14 @@ def test_an_item_leaked_into_most_documents_is_found_in_all(spark):
     assert decontamination.leaks(documents(spark, rows), benchmark).count() == 80
 
 
+def test_equal_edited_copies_are_found_beside_an_exact_one(spark):
+    item = words(7, 18)
+    edited = item[:9] + ["changed"] + item[10:]
+    rows = [(i, " ".join(words(i + 50, 30) + (edited if i else item) + words(i + 90, 30)), "s") for i in range(10)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.key for r in decontamination.leaks(documents(spark, rows), benchmark).collect()} == set(range(10))
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "five words are in here")], "item_id long, text string")
     assert decontamination.leaks(documents(spark, []), benchmark).count() == 0
