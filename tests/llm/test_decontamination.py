@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 
 from creaseline.llm import decontamination
-from creaseline.llm.decontamination import align
+from creaseline.llm.decontamination import Seeds, align, kept_run, similarity
 from tests.llm.rows import documents, words
 
 
@@ -65,6 +65,31 @@ def test_equal_edited_copies_are_found_beside_an_exact_one(spark):
     assert {r.key for r in decontamination.leaks(documents(spark, rows), benchmark).collect()} == set(range(10))
 
 
+def test_copies_with_every_fifth_word_replaced_are_found(spark):
+    items = {length: words(length, length) for length in (10, 15, 20, 45)}
+    rows = [(k, " ".join(words(k + 50, 30) + ["changed" if i % 5 == first else w for i, w in enumerate(item)] + words(k + 90, 30)), "s")
+            for first in (2, 3) for k, item in ((length + 100 * first, item) for length, item in items.items())]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()], "item_id long, text string")
+    found = {(r.key, r.item_id) for r in decontamination.leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {(k, k % 100) for k, _, _ in rows}
+
+
+def test_passages_hold_every_copy_that_is_similar_enough():
+    rng = random.Random(3)
+    copies = 0
+    for _ in range(3000):
+        item = [rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(5, 30))]
+        rate, copy = rng.random() * 0.4, []
+        for w in item:
+            copy += [w] if rng.random() > rate else rng.choice(([], ["-"], [w, "-"]))
+        text = ["-"] * 9 + copy + ["-"] * 9
+        if similarity(item, text) >= 0.8:
+            copies += 1
+            passages = Seeds([item], kept_run(len(item), 0.6), 0.6).passages(text)
+            assert max(similarity(item, text[start:end]) for _, start, end in passages) == similarity(item, text)
+    assert copies > 1000
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "five words are in here")], "item_id long, text string")
     assert decontamination.leaks(documents(spark, []), benchmark).count() == 0
