@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators import analytics as an
 from creaseline.operators import linking as ln
+from creaseline.operators import misspelling as ms
 from creaseline.plans.analytics_jobs import GoldViews
 
 
@@ -46,6 +47,12 @@ def entity_mentions(spark: SparkSession, root: str) -> DataFrame:
     return ln.entity_mentions(c.questions, c.dictionary)
 
 
+def misspelt_names(spark: SparkSession, root: str) -> DataFrame:
+    """The names that each question most likely meant where it spells none of their kind correctly."""
+    c = QuestionContext(spark, root, materialize=True)
+    return ms.misspelt_names(c.questions, c.dictionary)
+
+
 def link_players(spark: SparkSession, root: str) -> DataFrame:
     """At most one batter and one bowler per logged question."""
     c = QuestionContext(spark, root)
