@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.llm.decontamination import without_leaks
-from creaseline.llm.mixing import training_order
+from creaseline.llm.mixing import training_order, with_stored_order
 from creaseline.llm.sharding import assign_shards
 from creaseline.llm.simhash import keep_one_of_each
 from creaseline.llm.toxicity import train, with_toxicity
@@ -40,9 +40,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard, each shard of at most 64 MB of text."""
-    kept = [f"row.`{c}`" for c in docs.columns if c.lower() != "shard"]
-    return assign_shards(docs, 64 << 20).select(*kept, "shard")
+    """The documents by shard, each of at most 64 MB of text, with their position in training.
+
+    Each shard's documents lie together, in training order.
+    """
+    kept = [f"row.`{c}`" for c in docs.columns if c.lower() not in ("shard", "position")]
+    placed = assign_shards(with_stored_order(docs), 64 << 20).select(*kept, "shard", "row.position")
+    return placed.repartition("shard").sortWithinPartitions("shard", "position")
 
 
 STAGES = [

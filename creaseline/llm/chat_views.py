@@ -40,14 +40,16 @@ def render(turns: Sequence[dict], speaker: str, narrators: Sequence[str]) -> tup
     return "".join(parts), spans
 
 
-def speaker_views(turns: DataFrame, narrators: Sequence[str] = ("system",), room: int = 32_000) -> DataFrame:
+def speaker_views(turns: DataFrame, narrators: Sequence[str] = ("system",), room: int | None = None) -> DataFrame:
     """``(conversation, part, speaker, text, trained)`` per conversation, part and participant.
 
     ``turns`` has ``conv_id, turn, role, text``; a distinct role is a
     participant, apart from ``narrators``, who keep their role in every view.
     ``trained`` lists the spans of ``text`` the speaker said, empty where they
-    are silent. Long conversations are cut between turns into parts of about
-    ``room`` characters, numbered from 0; a longer single turn stays whole.
+    are silent. Conversations stay whole, as part 0, unless ``room`` is given:
+    then long ones are cut between turns into parts of about so many characters,
+    numbered from 0; a longer single turn stays whole. Each part starts with what
+    narrators say before anybody else speaks, such as a system turn.
 
     Turns are ordered by number, nulls last, ties by role and text. Turns
     without a role are an unnamed user's, who gets no view; null texts are
@@ -60,10 +62,15 @@ def speaker_views(turns: DataFrame, narrators: Sequence[str] = ("system",), room
     )
     order = [F.col("turn"), F.coalesce("speaker", F.lit("")), F.xxhash64("text")]
     placed = running_totals(rows, "group", order, {"end": F.sum("size")}, pieces=shuffle_partitions(rows))
-    part = F.floor((F.col("end") - F.col("size")) / room).alias("part")
+    placed = placed.withColumn("part", (F.floor((F.col("end") - F.col("size")) / room) if room else F.lit(0)).cast("long"))
     said = F.struct(F.col("_seq").alias("place"), "speaker", "text")
-    parts = placed.groupBy("group", part).agg(F.first("conversation").alias("conversation"), F.sort_array(F.collect_list(said)).alias("turns"))
+    parts = placed.groupBy("group", "part").agg(F.first("conversation").alias("conversation"), F.sort_array(F.collect_list(said)).alias("turns"))
     named = F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators)
+    if room:
+        spoken = placed.groupBy("group").agg(F.min(F.when(F.coalesce(named, F.lit(True)), F.col("_seq"))).alias("first"))
+        rules = placed.join(spoken, "group").filter("_seq < first").groupBy("group").agg(F.max("part").alias("last"), F.sort_array(F.collect_list(said)).alias("opening"))
+        opened = F.when(F.col("part") > F.col("last"), F.concat("opening", "turns")).otherwise(F.col("turns"))
+        parts = parts.join(rules, "group", "left").withColumn("turns", F.coalesce(opened, "turns"))
     speakers = rows.filter(named).select("group", "speaker").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

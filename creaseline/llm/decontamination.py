@@ -21,6 +21,8 @@ from creaseline.llm.common import UNNAMED, checkpointed, document_key
 from creaseline.sources.tables import read_table
 
 TOKEN = re.compile(r"[^\W_]+")
+#: Pairs of a document's and an item's sequence looked at together.
+PAIRS = 500_000
 
 
 def normal_words(text: str | None) -> list[str]:
@@ -92,8 +94,20 @@ class Seeds:
         index = np.minimum(np.searchsorted(self.keys, found[places]), len(self.keys) - 1)
         hit = self.keys[index] == found[places]
         places, index = places[hit], index[hit]
-        if not len(places):
-            return
+        # A phrase that many items share, or that a document repeats, gives very many pairs, so they are taken
+        # in parts. Parts overlap by the longest copy, so each copy lies in one of them whole.
+        span = int((self.length + self.spare).max())
+        pairs, begin = np.cumsum(self.count[index]), 0
+        while begin < len(places):
+            before = pairs[begin - 1] if begin else 0
+            end = max(np.searchsorted(pairs, before + PAIRS, "right"), np.searchsorted(places, places[begin] + 2 * span))
+            yield from self._passages(places[begin:end], index[begin:end], len(words))
+            if end >= len(places):
+                return
+            begin = int(np.searchsorted(places, places[end] - span))
+
+    def _passages(self, places: np.ndarray, index: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
+        """The passages that some of a document's known sequences, of ``size`` words, give."""
         count = self.count[index]
         own = np.arange(count.sum()) + np.repeat(self.begin[index] - np.cumsum(count) + count, count)
         item, shift = self.owner[own], np.repeat(places, count) - self.place[own]
@@ -106,7 +120,7 @@ class Seeds:
         if not len(item):
             return
         starts = np.maximum(shift - self.spare[item], 0)
-        ends = np.minimum(shift + self.length[item] + self.spare[item], len(words))
+        ends = np.minimum(shift + self.length[item] + self.spare[item], size)
         cuts = np.flatnonzero((item[1:] != item[:-1]) | (starts[1:] > ends[:-1])) + 1
         firsts, lasts = np.append(0, cuts), np.append(cuts, len(item)) - 1
         yield from zip(item[firsts].tolist(), starts[firsts].tolist(), ends[lasts].tolist())

@@ -123,6 +123,23 @@ def training_order(documents: DataFrame, **settings: object) -> DataFrame:
     return placed.repartitionByRange(shuffle_partitions(documents), "position", "key").sortWithinPartitions("position", "key").select("row.*")
 
 
+def with_stored_order(documents: DataFrame, name: str = "position") -> DataFrame:
+    """The documents with their number, from 0, in the order in which they were written.
+
+    ``documents`` must be read from the files of one write, such as that of
+    :func:`training_order`; their numbers are then the order to train in. An
+    input column called ``name`` is replaced.
+    """
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    sizes = documents.groupBy(file.alias("_file")).agg(F.count("*").alias("_rows"))
+    # One row for each file; names end in equally long random parts, so longer ones have higher numbers.
+    earlier = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != name.lower()]
+    placed = documents.select(*kept, file.alias("_file"), row.alias("_row")).join(starts, "_file")
+    return placed.withColumn(name, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes of every document, in the order in which they are first read."""
     mix = curriculum(read_table(spark, root, "documents")).withColumn("position", F.get("passes.position", F.lit(0)))

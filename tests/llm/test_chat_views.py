@@ -29,9 +29,19 @@ def test_long_conversations_are_cut_between_turns(spark):
     for r in sorted(views, key=lambda r: r.part):
         assert len(r.text) < 2300
         whole[r.speaker] += r.text
-    unlimited = speaker_views(spark.createDataFrame([(*t, "x", 1) for t in turns], SCHEMA), room=1 << 30).collect()
+    unlimited = speaker_views(spark.createDataFrame([(*t, "x", 1) for t in turns], SCHEMA)).collect()
     assert dict(whole) == {r.speaker: r.text for r in unlimited}
 
 
+def test_every_part_starts_with_the_opening_system_turn(spark):
+    turns = [(1, 0, "system", "Be brief."), *((1, i, "ab"[i % 2] if i != 50 else "system", f"turn {i}") for i in range(1, 100))]
+    views = speaker_views(spark.createDataFrame([(*t, "x", 1) for t in turns], SCHEMA), room=900).collect()
+    assert max(r.part for r in views) > 3
+    for r in views:
+        assert r.text.startswith("<|turn|>system\nBe brief.<|end|>\n<|turn|>")
+        assert r.text.count("Be brief.") == 1
+        assert all(r.text[s.start : s.end].startswith("turn ") for s in r.trained)
+
+
 def test_empty_table(spark):
     assert speaker_views(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from creaseline.llm import decontamination
 from creaseline.llm.decontamination import Seeds, align, kept_run, similarity
@@ -90,6 +91,34 @@ def test_passages_hold_every_copy_that_is_similar_enough():
     assert copies > 1000
 
 
+def test_common_phrases_are_looked_at_in_parts(monkeypatch):
+    rng = random.Random(8)
+    phrase = ["which", "of", "these", "is", "the", "right", "one"]
+    items = [phrase + [f"i{k}w{j}" for j in range(rng.randint(8, 30))] for k in range(40)] + [["same"] * 20]
+    seeds = Seeds(items, 4, 0.6)
+    text = ["same"] * 300
+    for k in range(0, 40, 3):
+        text += phrase * rng.randint(0, 9) + edited(items[k], 7) + ["-"] * rng.randint(0, 5)
+    whole = list(seeds.passages(text))
+    monkeypatch.setattr(decontamination, "PAIRS", 300)
+    parts = list(seeds.passages(text))
+    best = lambda found: {k: max(similarity(items[i], text[s:e]) for i, s, e in found if i == k) for k in {i for i, _, _ in found}}
+    assert {k: v for k, v in best(parts).items() if v >= 0.8} == {k: v for k, v in best(whole).items() if v >= 0.8}
+    assert len(best(whole)) >= 15
+
+
+def test_memory_stays_small_for_repeated_phrases():
+    phrase = ["which", "of", "these", "is", "the"]
+    many = Seeds([phrase + [f"a{k}", f"b{k}", f"c{k}", f"d{k}"] for k in range(20_000)], 4, 0.6)
+    same = Seeds([["same"] * 60], 5, 0.6)
+    for seeds, text in ((many, (phrase + ["-"] * 35) * 200), (same, ["same"] * 300_000)):
+        tracemalloc.start()
+        assert sum(1 for _ in seeds.passages(text)) > 0
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 200e6
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "five words are in here")], "item_id long, text string")
     assert decontamination.leaks(documents(spark, []), benchmark).count() == 0
