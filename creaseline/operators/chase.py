@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import INNINGS_BALLS, INNINGS_WICKETS, legal_model
 from creaseline.functions.text import strip_ws
-from creaseline.operators.deliveries import distinct_balls, of_known_matches
+from creaseline.operators.deliveries import distinct_balls
 
 FEATURES = ("runs_required", "balls_remaining", "wickets_remaining", "current_run_rate", "required_run_rate")
 
@@ -31,30 +31,29 @@ TIE_BREAK = ("Batter", "Bowler", "NonStriker", "ExtraType", "BatsmanRun", "Extra
              "IsWicketDelivery", "PlayerOut", "Kind", "FieldersInvolved", "BattingTeam")
 
 
-def chase_targets(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per match: target (first-innings total + 1), chasing side and whether it won."""
+def _innings_sums() -> dict[str, Column]:
+    """First-innings runs, deliveries of both innings and the side on strike when the chase began, over a match's rows."""
+    second = F.col("Innings") == 2
     first_ball = F.struct(*[F.col(c) for c in BALL_ORDER + TIE_BREAK])
-    per_match = (
-        of_known_matches(distinct_balls(balls), matches)
-        .groupBy("ID")
-        .agg(
-            F.sum(F.when(F.col("Innings") == 1, F.col("TotalRun")).otherwise(0)).alias("first_total"),
-            F.count_if(F.col("Innings") == 1).alias("n1"),
-            F.count_if(F.col("Innings") == 2).alias("n2"),
-            F.min_by(F.when(F.col("Innings") == 2, F.coalesce(strip_ws("BattingTeam"), F.lit(""))),
-                     F.when(F.col("Innings") == 2, first_ball)).alias("chasing_team"),
-        )
-    )
+    return {
+        "first_total": F.sum(F.when(F.col("Innings") == 1, F.col("TotalRun")).otherwise(0)),
+        "n1": F.count_if(F.col("Innings") == 1),
+        "n2": F.count_if(second),
+        "chasing_team": F.min_by(F.when(second, F.coalesce(strip_ws("BattingTeam"), F.lit(""))), F.when(second, first_ball)),
+    }
+
+
+def _decided(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rows of matches with both innings, a known chasing side and a winner, with ``target`` and ``won``."""
     winners = matches.select(F.col("match_number").alias("ID"), F.coalesce(strip_ws("winner"), F.lit("")).alias("winner"))
-    j = per_match.join(winners, "ID", "inner").filter(
-        (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("winner") != "") & (F.col("chasing_team") != "")
-    )
-    return j.select(
-        F.col("ID").cast("string").alias("match_id"),
-        (F.col("first_total") + 1).cast("long").alias("target"),
-        "chasing_team",
-        (F.col("winner") == F.col("chasing_team")).cast("long").alias("won"),
-    )
+    known = rows.join(winners, "ID").filter("n1 > 0 and n2 > 0 and winner != '' and chasing_team != ''")
+    return known.withColumns({"target": (F.col("first_total") + 1).cast("long"), "won": (F.col("winner") == F.col("chasing_team")).cast("long")})
+
+
+def chase_targets(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per match: target (first-innings total + 1), chasing side and whether it won."""
+    per_match = distinct_balls(balls).groupBy("ID").agg(*[c.alias(n) for n, c in _innings_sums().items()])
+    return _decided(per_match, matches).select(F.col("ID").cast("string").alias("match_id"), "target", "chasing_team", "won")
 
 
 def running_totals(rows: DataFrame, key: str, order: Sequence[Column], sums: dict[str, Column],
@@ -99,17 +98,23 @@ def chase_states(balls: DataFrame, matches: DataFrame, pieces: int | None = None
     ``pieces`` switches the running sums to the range-partitioned form that
     splits a very large match across tasks (see :func:`running_totals`).
     """
-    targets = chase_targets(balls, matches)
-    second = distinct_balls(balls.filter(F.col("Innings") == 2)).withColumn("match_id", F.col("ID").cast("string"))
-    rows = second.join(targets.select("match_id", "target", "won"), "match_id", "inner")
+    if pieces is None:
+        # Everything is worked out within the match, so the feed is dealt out by match once.
+        match = Window.partitionBy("ID")
+        whole = distinct_balls(balls).withColumns({n: c.over(match) for n, c in _innings_sums().items()})
+        rows = _decided(whole.filter("Innings = 2"), matches)
+    else:
+        second = distinct_balls(balls.filter(F.col("Innings") == 2))
+        targets = chase_targets(balls, matches).select(F.col("match_id").cast("long").alias("ID"), "target", "won")
+        rows = second.join(targets, "ID")
     order = [F.col(c).asc_nulls_first() for c in BALL_ORDER + TIE_BREAK]
     sums = {
         "score": F.sum("TotalRun"),
         "wickets": F.sum("IsWicketDelivery"),
         "legal": F.sum(legal_model().cast("int")),
     }
-    state = running_totals(rows, "match_id", order, sums, pieces).select(
-        "match_id", "target", "won", F.col("_seq").alias("ball_seq"), "score", "wickets", "legal"
+    state = running_totals(rows, "ID", order, sums, pieces).select(
+        F.col("ID").cast("string").alias("match_id"), "target", "won", F.col("_seq").alias("ball_seq"), "score", "wickets", "legal"
     )
     runs_required = F.greatest(F.col("target") - F.col("score"), F.lit(0)).cast("double")
     balls_remaining = F.greatest(F.lit(INNINGS_BALLS) - F.col("legal"), F.lit(0)).cast("long")

@@ -57,12 +57,13 @@ def test_results_do_not_depend_on_layout(spark, sf001):
         assert rows_of(build(reordered, matches)) == rows_of(build(t.balls, t.matches))
 
 
-def test_head_to_head_shuffles_the_feed_once(spark, sf0001):
+@pytest.mark.parametrize(("job", "shuffles"), [(g.player_matchups, 3), (c.chase_states, 2)], ids=["player_matchups", "chase_states"])
+def test_the_feed_is_shuffled_once(spark, sf0001, job, shuffles):
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        text = plan_text(g.player_matchups(spark, sf0001))
+        text = plan_text(job(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
-    # The feed and the match ids by match, then the partial sums by pair.
-    assert text.split("\n\n")[0].count("Exchange") <= 3
+    # The feed and the match rows by match; head-to-head records then sum up by pair.
+    assert text.split("\n\n")[0].count("Exchange") <= shuffles
