@@ -278,6 +278,15 @@ def refresh(
     return RefreshResult(True, report, new_state, record, n_changed, n_new)
 
 
+def join_layers(spark: SparkSession, root: str) -> StoreState:
+    """Join the layers that refreshes of the store under ``root`` have added to its delivery fact; a job to run now and then."""
+    state = load_state(spark, root)
+    if state.silver:
+        state = replace(state, silver=versioned.join_layers(spark, state.silver))
+        published.publish(spark, root, json.dumps(asdict(state)))
+    return state
+
+
 def gold_tables(spark: SparkSession, state: StoreState) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(p) for n, p in state.gold.items()}
 

@@ -27,6 +27,20 @@ def document_sources(g: GoldViews) -> dict[str, DataFrame]:
     }
 
 
+def gold_tables(g: GoldViews) -> dict[str, DataFrame]:
+    """All eight Gold tables by name."""
+    return {
+        "top_batsmen": g.batsmen,
+        "top_bowlers": g.bowlers,
+        "team_performance": g.teams,
+        "toss_analysis": g.toss,
+        "player_matchups": g.matchups,
+        "player_form": g.form,
+        "venue_strategy": g.venues,
+        "phase_analysis": g.phases,
+    }
+
+
 def gold_documents(spark: SparkSession, root: str) -> DataFrame:
     """One sentence per player, team, venue, toss and phase Gold row, with a metadata map."""
     return rt.gold_documents(document_sources(GoldViews(spark, root)))
@@ -65,32 +79,39 @@ def published_documents(spark: SparkSession, base: str) -> tuple[dict[str, DataF
     return tables, spark.read.parquet(state["index"]) if state["index"] else None
 
 
-def publish_and_reindex(tables: dict[str, DataFrame], base: str, encoder=None) -> DataFrame:
+def publish_and_reindex(tables: dict[str, DataFrame], base: str, encoder=None, documents: DataFrame | None = None) -> DataFrame:
     """Publish fresh Gold tables under ``base`` together with the index of their documents.
 
-    Returns ``(source, key, action)`` per document. Only inserted and updated
-    documents are embedded; deleted ones leave the index, and entries of other
-    sources stay. Tables and index are written beside the old ones, which stay
-    current until both are complete. Without changes nothing is published.
+    ``documents`` are the texts to index, by default one for each row of the
+    tables that have a text. Returns ``(source, key, action)`` per document. Only
+    inserted and updated documents are embedded; deleted ones leave the index,
+    and entries of other sources stay. Everything is written beside the old
+    tables and index, which stay current until all of it is complete.
     """
     spark = next(iter(tables.values())).sparkSession
     work_root(spark)
     folder = f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    old, index = published_documents(spark, base)
+    state = json.loads(published.current(spark, base) or "{}")
+    index = spark.read.parquet(state["index"]) if state else None
     paths = {name: f"{folder}/{name}" for name in tables}
     for name, df in tables.items():
         df.write.parquet(paths[name])
-    fresh = {name: spark.read.parquet(path) for name, path in paths.items()}
-    changes = rt.document_ids(rt.document_changes(rt.gold_documents(old) if old else None, rt.gold_documents(fresh))).checkpoint()
+    texts = documents if documents is not None else rt.gold_documents({name: spark.read.parquet(path) for name, path in paths.items()})
+    texts.write.parquet(f"{folder}/documents")
+    before = spark.read.parquet(state["documents"]) if state else None
+    changes = rt.document_ids(rt.document_changes(before, spark.read.parquet(f"{folder}/documents"))).checkpoint()
     changed = changes.filter("action != 'keep'")
-    if not changed.isEmpty():
+    if changed.isEmpty() and state:
+        current = state["index"]
+    else:
+        current = f"{folder}/index"
         entries = ["id", "source", "key", "text", "vector"]
         new = stored(rt.embed(changed.filter("action != 'delete'"), encoder=encoder).select(*entries), "embedded")
         if not new.isEmpty():
             rt.check_batch(index, new)
         kept = index.join(changed.select("id"), "id", "left_anti").select(*entries).unionByName(new) if index else new
-        kept.write.parquet(f"{folder}/index")
-        published.publish(spark, base, json.dumps({"tables": paths, "index": f"{folder}/index"}))
+        kept.write.parquet(current)
+    published.publish(spark, base, json.dumps({"tables": paths, "documents": f"{folder}/documents", "index": current}))
     return changes.select("source", "key", "action")
 
 

@@ -64,20 +64,20 @@ def test_versions_may_be_empty_and_matches_may_move(spark):
     assert read(last) == [] and versioned.read_version(spark, last).columns == ["match_id", "match_date", "runs"]
 
 
-def test_many_refreshes_leave_few_layers_to_read(spark, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_LAYERS", 3)
-    make = lambda runs: spark.createDataFrame([(m, dt.date(2021, 5, 1), r) for m, r in runs.items()], "match_id string, match_date date, runs int")
+def test_refreshes_write_changed_matches_only(spark):
+    make = lambda runs: spark.createDataFrame([(m, dt.date(2021, 5, 1), r) for m, r in runs.items()], "match_id string, match_date date, runs int").coalesce(1)
+    read = lambda v: {r["match_id"]: r["runs"] for r in versioned.read_version(spark, v).collect()}
     runs = {"1": 0, "2": 0, "3": 0}
-    versions = [(versioned.write_full(make(runs), fresh_folder(spark, "fact")), dict(runs))]
-    for refresh in range(1, 6):
+    version, old = versioned.write_full(make(runs), fresh_folder(spark, "fact")), dict(runs)
+    for refresh in range(1, 21):
         match = str(refresh % 2 + 1)
         runs[match] = refresh
-        changed = spark.createDataFrame([(match,)], "match_id string")
-        versions.append((versioned.write_incremental(make(runs), versions[-1][0], changed), dict(runs)))
-    for version, expected in versions:
-        rows = versioned.read_version(spark, version)
-        assert {r["match_id"]: r["runs"] for r in rows.collect()} == expected and rows.count() == 3
-        assert len({file.split("_layer=")[1].split("/")[0] for file in rows.inputFiles() if "_layer=" in file}) <= 3
+        version = versioned.write_incremental(make(runs), version, spark.createDataFrame([(match,)], "match_id string").coalesce(1))
+        assert [(r["match_id"], r["runs"]) for r in versioned.newest_layer(spark, version).collect()] == [(match, refresh)]
+    joined = versioned.join_layers(spark, version)
+    assert read(version) == read(joined) == runs != old
+    assert sorted(r["match_id"] for r in versioned.newest_layer(spark, joined).collect()) == ["1", "2"]
+    assert versioned.join_layers(spark, joined) == joined
 
 
 def test_published_table_follows_its_source(spark):
