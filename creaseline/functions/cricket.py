@@ -42,6 +42,13 @@ def bowler_wicket(is_wicket="IsWicketDelivery", kind="Kind") -> Column:
     return F.coalesce((_col(is_wicket) == 1) & k.isNotNull() & ~k.isin(*NOT_BOWLER_WICKETS), F.lit(False))
 
 
+def runs_conceded(extra_type="ExtraType", total="TotalRun", extras="ExtrasRun") -> Column:
+    """The runs of a ball that count against the bowler: all but byes and leg byes."""
+    low = F.lower(_col(extra_type))
+    byes = F.coalesce(low.startswith("legbye") | low.startswith("bye"), F.lit(False))
+    return F.when(byes, _col(total) - _col(extras)).otherwise(_col(total))
+
+
 def matchup_dismissal(is_wicket="IsWicketDelivery", player_out="PlayerOut", batter="Batter", kind="Kind") -> Column:
     """The striker dismissed, kind unknown or not excluded (case-insensitive)."""
     k = F.lower(_col(kind))

@@ -254,6 +254,25 @@ SELECT bowler, phase, legal_balls, runs_conceded, wickets, {q.r2('6 * runs_conce
 """
 
 
+def venue_phase_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Run rate and wickets of each innings phase at each ground."""
+    from creaseline.operators.seasons import venue_phase_scoring as build
+
+    t = League(spark, root)
+    return build(t.balls, t.matches, t.aliases)
+
+
+VENUE_PHASE_SCORING_SQL = f"""
+WITH {q.DELIVERIES},
+x AS (SELECT ID, Innings, TotalRun, IsWicketDelivery, {PHASE_CASE} AS phase FROM d),
+m AS (SELECT match_number, {q.canonical('venue', 'venue')} AS venue FROM match_info WHERE venue IS NOT NULL),
+g AS (SELECT venue, phase, count(DISTINCT (ID, Innings)) AS innings, count(*) AS deliveries,
+             CAST(sum(TotalRun) AS BIGINT) AS runs, CAST(sum(IsWicketDelivery) AS BIGINT) AS wickets
+      FROM x JOIN m ON match_number = ID GROUP BY venue, phase)
+SELECT *, {q.r2('6 * runs', 'deliveries')} AS run_rate FROM g
+"""
+
+
 def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs, legal balls and boundaries of each batting pair per innings."""
     from creaseline.operators.seasons import partnership_runs as build

@@ -28,6 +28,18 @@ def registered_careers(spark: SparkSession, root: str, unlinked: str | None = No
     return careers.registered_careers(innings)
 
 
+def bowling_careers(spark: SparkSession, root: str, unlinked: str | None = None) -> DataFrame:
+    """Career bowling record per registered player.
+
+    Scorecard names without a clear player are written to the new folder
+    ``unlinked`` (by default one in the work folder) with bowling side, wickets and reason.
+    """
+    t = League(spark, root)
+    spells = stored(careers.bowling_by_player(t.balls, t.matches, t.roster, t.aliases), "bowling-by-player")
+    careers.unlinked_bowlers(spells).write.parquet(unlinked or fresh_folder(spark, "unlinked-bowlers"))
+    return careers.bowling_careers(spells)
+
+
 MATCH_PREVIEWS_SQL = f"""
 WITH {q.DELIVERIES},
 i AS (SELECT ID, count(*) FILTER (WHERE Innings = 1) > 0 AND count(*) FILTER (WHERE Innings = 2) > 0 AS chased,
@@ -49,13 +61,15 @@ FROM m a LEFT JOIN m b ON b.day < a.day AND b.played
 WHERE a.day IS NOT NULL GROUP BY a.match_number, a.team1, a.team2
 """
 
+_REGISTER_SQL = f"""w AS (SELECT player_id, {q.strip_ws('PlayerName')} AS player_name, {q.canonical('TeamName', 'team')} AS team FROM player_roster),
+s AS (SELECT *, string_split_regex(player_name, '\\s+') AS words FROM w),
+r AS (SELECT DISTINCT player_id, player_name, team, {q.label_key("list_aggregate(list_transform(words[:-2], lambda x: x[1]), 'string_agg', '') || ' ' || words[-1]")} AS name FROM s
+      WHERE len(words) > 1)"""
+
 REGISTERED_CAREERS_SQL = f"""
 WITH {q.DELIVERIES},
 b AS (SELECT ID, {q.label_key('Batter')} AS name, BatsmanRun, {q.canonical('BattingTeam', 'team')} AS team FROM d),
-w AS (SELECT player_id, {q.strip_ws('PlayerName')} AS player_name, {q.canonical('TeamName', 'team')} AS team FROM player_roster),
-s AS (SELECT *, string_split_regex(player_name, '\\s+') AS words FROM w),
-r AS (SELECT DISTINCT player_id, player_name, team, {q.label_key("list_aggregate(list_transform(words[:-2], lambda x: x[1]), 'string_agg', '') || ' ' || words[-1]")} AS name FROM s
-      WHERE len(words) > 1),
+{_REGISTER_SQL},
 l AS (SELECT b.*, (SELECT CASE WHEN count(*) FILTER (WHERE r.team = b.team) = 1 THEN min(player_id) FILTER (WHERE r.team = b.team)
                                WHEN count(*) FILTER (WHERE r.team = b.team) = 0 AND count(*) = 1 THEN min(player_id) END
                    FROM r WHERE r.name = b.name) AS player_id FROM b)
@@ -63,3 +77,22 @@ SELECT player_id, (SELECT min(player_name) FROM r WHERE r.player_id = l.player_i
        CAST(sum(BatsmanRun) AS BIGINT) AS total_runs, count(*) FILTER (WHERE BatsmanRun = 4) AS fours, count(*) FILTER (WHERE BatsmanRun = 6) AS sixes
 FROM l WHERE player_id IS NOT NULL GROUP BY player_id
 """
+
+BOWLING_CAREERS_SQL = f"""
+WITH {q.DELIVERIES},
+m AS (SELECT match_number, {q.canonical('team1', 'team')} AS team1, {q.canonical('team2', 'team')} AS team2 FROM match_info),
+c AS (SELECT d.*, {q.canonical('BattingTeam', 'team')} AS batting FROM d),
+b AS (SELECT c.*, {q.label_key('Bowler')} AS name,
+             CASE WHEN batting = team1 AND batting <> team2 THEN team2 WHEN batting = team2 AND batting <> team1 THEN team1 END AS team
+      FROM c JOIN m ON match_number = ID),
+{_REGISTER_SQL},
+l AS (SELECT b.*, (SELECT CASE WHEN count(*) FILTER (WHERE r.team = b.team) = 1 THEN min(player_id) FILTER (WHERE r.team = b.team)
+                               WHEN count(*) FILTER (WHERE r.team = b.team) = 0 AND count(*) = 1 THEN min(player_id) END
+                   FROM r WHERE r.name = b.name) AS player_id FROM b),
+g AS (SELECT player_id, (SELECT min(player_name) FROM r WHERE r.player_id = l.player_id) AS player_name, count(DISTINCT ID) AS matches,
+             count(*) FILTER (WHERE {q.LEGAL_GOLD}) AS legal_balls,
+             CAST(sum(TotalRun - CASE WHEN lower(ExtraType) LIKE 'legbye%' OR lower(ExtraType) LIKE 'bye%' THEN ExtrasRun ELSE 0 END) AS BIGINT) AS runs_conceded,
+             count(*) FILTER (WHERE {q.BOWLER_WICKET}) AS wickets
+      FROM l WHERE player_id IS NOT NULL GROUP BY player_id)
+SELECT *, {q.r2('6 * runs_conceded', 'legal_balls')} AS economy FROM g
+"""

@@ -168,7 +168,15 @@ class QuestionLinks:
     def report(self, evidence: DataFrame) -> DataFrame:
         from creaseline.operators import evidence as ev
 
-        return ev.evidence_report(self.tags, evidence, self.c.questions, self.seasons())
+        return ev.evidence_report(self.tags, evidence, self.c.questions, self.seasons(), self.phase_bowling())
+
+    def phase_bowling(self) -> DataFrame:
+        """Answers to the questions about bowlers in one phase."""
+        from creaseline.operators import phase_bowling as pb
+        from creaseline.operators import seasons as se
+
+        found = pb.phase_bowling_answers(self.c.questions, self.c.players, self.c.g.matchups, se.bowler_phase_economy(self.c.t.balls, self.c.t.matches))
+        return found.filter("phase is not null").select("question_id", "answer")
 
     def gold(self) -> dict[str, DataFrame]:
         return {
@@ -223,6 +231,34 @@ def season_question_answers(spark: SparkSession, root: str, answers: str | None
     return spark.read.parquet(path).drop("answer")
 
 
+def phase_bowling_answers(spark: SparkSession, root: str, questions: DataFrame | None = None, answers: str | None = None) -> DataFrame:
+    """Answers to questions about bowlers in one phase of an innings; the worded answers are also written to ``answers``, a new folder by default."""
+    from creaseline.operators import phase_bowling as pb
+    from creaseline.operators import seasons as se
+    from creaseline.session import fresh_folder
+
+    c = QuestionContext(spark, root, materialize=True, questions=questions)
+    path = answers or fresh_folder(spark, "phase-bowling-answers")
+    pb.phase_bowling_answers(c.questions, c.players, c.g.matchups, se.bowler_phase_economy(c.t.balls, c.t.matches)).write.parquet(path)
+    return spark.read.parquet(path).drop("answer")
+
+
+def question_word_search(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """The Gold documents that share the most telling words with each logged question.
+
+    ``index`` is the folder of a stored word index; without one, it is built first.
+    """
+    from creaseline.operators import word_search as ws
+    from creaseline.plans.retrieval_jobs import gold_documents
+    from creaseline.session import fresh_folder, stored
+
+    if index is None:
+        index = fresh_folder(spark, "word-index")
+        ws.store_word_index(stored(gold_documents(spark, root).drop("text"), "documents"), index)
+    texts = ln.distinct_questions(QuestionContext(spark, root).questions).withColumnRenamed("question_id", "id")
+    return ws.search_words(spark, index, texts).withColumnRenamed("id", "question_id")
+
+
 def question_win_probability(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """The chase model's probability for every question that states chase figures; null when one is missing."""
     from creaseline.operators import chase as ch

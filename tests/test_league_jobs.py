@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.operators import previews
 from creaseline.operators.careers import scorecard_name
 from creaseline.operators.deliveries import fact_deliveries
+from creaseline.plans import gold_jobs as g
 from creaseline.plans import league_jobs as j
 from creaseline.session import fresh_folder
 from creaseline.sources.tables import League
@@ -15,7 +16,8 @@ from tests.compare import assert_same, rows_of
 from tests.conftest import duck
 
 
-@pytest.mark.parametrize("job,sql", [(j.match_previews, j.MATCH_PREVIEWS_SQL), (j.registered_careers, j.REGISTERED_CAREERS_SQL)])
+@pytest.mark.parametrize("job,sql", [(j.match_previews, j.MATCH_PREVIEWS_SQL), (j.registered_careers, j.REGISTERED_CAREERS_SQL),
+                                     (j.bowling_careers, j.BOWLING_CAREERS_SQL), (g.venue_phase_scoring, g.VENUE_PHASE_SCORING_SQL)])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
