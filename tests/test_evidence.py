@@ -77,7 +77,7 @@ ASKED = [
     ("Season 2019 or 2020 for Ashvale Titans", {"team"}, set(), "Name one season"),
     ("Should Ashvale Titans chase at Northbank Stadium?", {"team", "venue"}, {"team_performance", "venue_strategy"}, "separate facts"),
     ("Which phase has the fastest run rate?", {"phase"}, {"phase_analysis"}, "Powerplay"),
-    ("Who bowls best in the death overs, which bowler?", {"phase"}, {"phase_analysis"}, "no bowler-by-phase grain"),
+    ("Who bowls best in the death overs, which bowler?", {"phase"}, {"phase_analysis"}, "The leading wicket-taker: "),
     ("How much does the toss matter?", {"toss"}, {"toss_analysis"}, "win percentage"),
     ("What are the strengths of Ashvale Titans?", {"team"}, {"team_performance"}, "win records only"),
     ("Win probability with runs_required=12, balls_remaining=28", set(), set(), "Chase features missing"),
