@@ -1,9 +1,8 @@
 """Delivery-level operators: the distinct fact, typing, keys, flags and phases.
 
 Every Gold aggregate reads *distinct* deliveries (a feed chunk sent twice counts
-once) of matches that have a match row. Deduplication is one shuffle hashed on
-all columns, so a hot match, team or player does not skew it, and repeated rows
-collapse map-side in the partial aggregate. Aggregates then pre-aggregate to
+once) of matches that have a match row. Deduplication is one shuffle by match,
+which later steps on the match id use again. Aggregates then pre-aggregate to
 ``(ID, key)`` grain before the match filter, so only small partial rows reach
 the join with the match ids (broadcast by Spark when the ids are small,
 sort-merge otherwise).

@@ -1,7 +1,7 @@
 """Gold aggregates over the distinct delivery fact.
 
-Each aggregate follows one plan shape: deduplicate the feed (one shuffle hashed
-on every column), partially aggregate to ``(ID, key)`` grain, keep only ids
+Each aggregate follows one plan shape: deduplicate the feed (one shuffle by
+match), partially aggregate to ``(ID, key)`` grain, keep only ids
 with a match row, then finish the aggregate by key. The full-width rows cross
 the network once; everything after works on partial sums. Hot keys (a team
 batting a tenth of all balls, one prolific batter) are absorbed by Spark's
