@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.operators import careers, previews
+from creaseline.operators import careers, previews, strength
 from creaseline.plans import sqltext as q
 from creaseline.session import fresh_folder, stored
 from creaseline.sources.tables import League
@@ -40,6 +40,12 @@ def bowling_careers(spark: SparkSession, root: str, unlinked: str | None = None)
     return careers.bowling_careers(spells)
 
 
+def season_team_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's strength in every season, fair to those with strong opponents."""
+    t = League(spark, root)
+    return strength.season_team_strength(t.matches, t.matches, t.aliases)
+
+
 MATCH_PREVIEWS_SQL = f"""
 WITH {q.DELIVERIES},
 i AS (SELECT ID, count(*) FILTER (WHERE Innings = 1) > 0 AND count(*) FILTER (WHERE Innings = 2) > 0 AS chased,

@@ -243,6 +243,17 @@ def phase_bowling_answers(spark: SparkSession, root: str, questions: DataFrame |
     return spark.read.parquet(path).drop("answer")
 
 
+def followup_questions(spark: SparkSession, root: str, user: str = "channel") -> DataFrame:
+    """Each question's player and team, carried over from the session where it names nobody; ``user`` is the column that tells users apart."""
+    from creaseline.operators.followups import resolve_followups
+
+    c = QuestionContext(spark, root, materialize=True)
+    asked = c.questions.select("question_id", F.col(user).alias("user"), "asked_at").dropDuplicates(["question_id"])
+    players = ln.link_players(c.questions, c.players).select("question_id", "batter", "bowler")
+    teams = ln.link_teams(c.questions, c.g.teams_merged, c.t.teams).select("question_id", "team")
+    return resolve_followups(asked.join(players, "question_id", "left").join(teams, "question_id", "left").checkpoint())
+
+
 def question_word_search(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
     """The Gold documents that share the most telling words with each logged question.
 
