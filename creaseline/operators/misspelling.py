@@ -18,7 +18,7 @@ from creaseline.operators.linking import distinct_questions, mention_pairs
 SHORT = 5
 
 
-def _one_deleted(text: Column) -> Column:
+def one_deleted(text: Column) -> Column:
     """The text without each of its characters in turn."""
     shortened = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
     return F.when(F.length(text) > 0, shortened).otherwise(F.array().cast("array<string>"))
@@ -26,8 +26,8 @@ def _one_deleted(text: Column) -> Column:
 
 def deletions(text: Column) -> Column:
     """The text and all that is left of it without one or two characters."""
-    one = F.array_distinct(_one_deleted(text))
-    return F.array_distinct(F.concat(F.array(text), one, F.flatten(F.transform(one, _one_deleted))))
+    one = F.array_distinct(one_deleted(text))
+    return F.array_distinct(F.concat(F.array(text), one, F.flatten(F.transform(one, one_deleted))))
 
 
 def phrases(texts: DataFrame, words: int, shortest: int, longest: int) -> DataFrame:

@@ -95,29 +95,35 @@ def document_ids(docs: DataFrame, prefix: str = "gold") -> DataFrame:
 DEFAULT_DIM = 128
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def hashed_token_vector(text: Column, dim: int = DEFAULT_DIM) -> Column:
     """Lexical encoder: counts of cleaned tokens hashed into ``dim`` buckets, L2-normalised (float array).
 
     The bucket of a token is the first 32 bits of its MD5 modulo ``dim``, so
-    any engine can reproduce it. One pass over the tokens carries the counts
-    and their running sum of squares; a text without tokens gives the zero
-    vector.
+    any engine can reproduce it. With the buckets sorted, a bucket's count is the
+    distance from its first place to the next bucket's. A text without tokens
+    gives the zero vector, a null text no vector.
     """
     toks = F.filter(F.split(clean_phrase(text), " "), lambda t: t != "")
-    buckets = F.transform(
+    buckets = F.array_sort(F.transform(
         toks, lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long"), F.lit(dim)).cast("int")
-    )
-    start = F.struct(F.array_repeat(F.lit(0.0), dim).alias("c"), F.lit(0.0).alias("ss"))
+    ))
 
-    def add(acc, b):
-        before = F.element_at(acc["c"], b + 1)
-        counts = F.transform(acc["c"], lambda x, i: F.when(i == b, x + 1.0).otherwise(x))
-        return F.struct(counts.alias("c"), (acc["ss"] + before * 2.0 + 1.0).alias("ss"))
+    def runs(ordered: Column) -> Column:
+        firsts = F.transform(F.array_distinct(ordered), lambda b: F.struct(b.alias("b"), F.array_position(ordered, b).alias("at")))
+        return _bound(firsts, lambda f: F.transform(
+            f, lambda own, i: F.struct(own["b"], (F.coalesce(F.get(f, i + 1)["at"], F.size(ordered) + 1) - own["at"]).cast("double"))))
 
-    def finish(acc):
-        return F.transform(acc["c"], lambda x: F.when(acc["ss"] > 0, x / F.sqrt(acc["ss"])).otherwise(0.0).cast("float"))
+    def vector(counts: Column) -> Column:
+        length = F.sqrt(F.aggregate(F.map_values(counts), F.lit(0.0), lambda total, n: total + n * n))
+        return _bound(length, lambda size: F.transform(
+            F.sequence(F.lit(0), F.lit(dim - 1)), lambda b: F.coalesce(F.try_element_at(counts, b) / size, F.lit(0.0)).cast("float")))
 
-    return F.aggregate(buckets, start, add, finish)
+    return F.when(text.isNotNull(), _bound(F.map_from_entries(_bound(buckets, runs)), vector))
 
 
 def embed(df: DataFrame, text_col: str = "text", out_col: str = "vector",

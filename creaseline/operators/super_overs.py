@@ -91,3 +91,23 @@ def season_standings(balls: DataFrame, matches: DataFrame, aliases: DataFrame, f
     return results.join(rates, ["season", "team"], "left").select(
         "season", "team", "played", "won", "no_result", "points", "net_run_rate", F.rank().over(order).alias("position")
     )
+
+
+def result_audit(balls: DataFrame, matches: DataFrame, aliases: DataFrame, flags: DataFrame) -> DataFrame:
+    """Whether each decided match's winner and margin in the league's record follow from its deliveries.
+
+    The feed names no winner of a level match, which a super over decides, nor
+    where a side or an innings is unknown; ``agrees`` then rests on the margin.
+    """
+    decided = matches.filter("winner is not null")
+    play = regular_play(fact_deliveries(balls, decided), flags).filter("Innings in (1, 2)")
+    innings = play.groupBy("ID").agg(*[
+        total(F.when(F.col("Innings") == i, F.col(c))).alias(f"{name}{i}") for i in (1, 2) for name, total, c in (("runs", F.sum, "TotalRun"), ("side", F.max, "BattingTeam"))
+    ])
+    higher = F.when(F.col("runs1") > F.col("runs2"), F.col("side1")).when(F.col("runs2") > F.col("runs1"), F.col("side2"))
+    feed = canonical_column(innings.select("ID", F.abs(F.col("runs1") - F.col("runs2")).alias("feed_margin"), higher.alias("feed_winner")), "feed_winner", aliases, "team")
+    league = canonical_column(decided.select(F.col("match_number").alias("ID"), F.col("winner").alias("league_winner"), F.col("result_margin").alias("league_margin")), "league_winner", aliases, "team")
+    agrees = (F.col("feed_margin") == F.col("league_margin")) & (F.col("feed_winner").isNull() | (F.col("feed_winner") == F.col("league_winner")))
+    return league.join(feed, "ID", "left").select(
+        F.col("ID").alias("match_number"), "league_winner", "feed_winner", "league_margin", "feed_margin", F.coalesce(agrees, F.lit(False)).alias("agrees")
+    )

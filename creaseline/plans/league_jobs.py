@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creaseline.operators import careers, previews, strength
+from creaseline.operators import careers, matchup_estimates as estimates, par_scores, previews, registrations, strength
 from creaseline.plans import sqltext as q
 from creaseline.session import fresh_folder, stored
 from creaseline.sources.tables import League
@@ -46,6 +47,43 @@ def season_team_strength(spark: SparkSession, root: str) -> DataFrame:
     return strength.season_team_strength(t.matches, t.matches, t.aliases)
 
 
+def matchup_estimates(spark: SparkSession, root: str, later: str = "2024", folder: str | None = None) -> DataFrame:
+    """The strike rate to expect of every batter against every bowler, from the seasons before ``later``.
+
+    The new ``folder`` (by default one in the work folder) also gets the
+    estimates over ``all`` seasons, and under ``errors`` how well the earlier
+    seasons' estimates foretold the later ones, beside two plainer forecasts.
+    """
+    t, folder = League(spark, root), folder or fresh_folder(spark, "matchup-estimates")
+    season = F.col("season").try_cast("int") < int(later)
+    before, after = (stored(estimates.pair_totals(t.balls, t.matches.filter(own)), "pair-totals") for own in (season, ~season))
+    sums = [F.sum(c).alias(c) for c in ("balls_faced", "runs", "squares")]
+    estimates.matchup_estimates(before.unionByName(after).groupBy(*estimates.PAIR).agg(*sums)).write.parquet(f"{folder}/all")
+    estimates.matchup_estimates(before).write.parquet(f"{folder}/earlier")
+    expected = spark.read.parquet(f"{folder}/earlier")
+    estimates.estimate_errors(expected, after).write.parquet(f"{folder}/errors")
+    return expected
+
+
+def venue_phase_par_scores(spark: SparkSession, root: str, first: str | None = None, last: str | None = None, summaries: str | None = None) -> DataFrame:
+    """Low, par and high score of each innings phase at each ground over the seasons from ``first`` to ``last``.
+
+    ``summaries`` is the folder of stored summaries; without one, they are made first.
+    """
+    if summaries is None:
+        t, summaries = League(spark, root), fresh_folder(spark, "score-summaries")
+        par_scores.score_summaries(t.balls, t.matches, t.aliases).write.parquet(summaries)
+    return par_scores.par_scores(spark.read.parquet(summaries), first, last)
+
+
+def duplicate_registrations(records: DataFrame, known: DataFrame, report: str | None = None) -> DataFrame:
+    """Pairs of roster records that are probably one person; how many of the ``known`` pairs are found is written to the new folder ``report``."""
+    spark = records.sparkSession
+    found = stored(registrations.duplicate_registrations(records), "duplicate-registrations")
+    registrations.linkage_quality(found, known).write.parquet(report or fresh_folder(spark, "linkage-quality"))
+    return found
+
+
 MATCH_PREVIEWS_SQL = f"""
 WITH {q.DELIVERIES},
 i AS (SELECT ID, count(*) FILTER (WHERE Innings = 1) > 0 AND count(*) FILTER (WHERE Innings = 2) > 0 AS chased,

@@ -293,13 +293,22 @@ TOPIC_SOURCES = {
 QUESTION_SCORE = 0.25
 
 
-def retrieve(links: QuestionLinks, k: int = 4, min_score: float = QUESTION_SCORE) -> DataFrame:
-    """Embed each question, search the Gold documents of its topics' sources, keep consistent hits."""
+def retrieve(links: QuestionLinks, k: int = 4, min_score: float = QUESTION_SCORE, index: str | None = None) -> DataFrame:
+    """Embed each question, search the Gold documents of its topics' sources, keep consistent hits.
+
+    ``index`` is the folder of a stored document index; without one, the documents are embedded first.
+    """
     from creaseline.operators import retrieval as rt
     from creaseline.plans.retrieval_jobs import document_sources
+    from creaseline.sources import published
 
-    docs = rt.embed(rt.document_ids(rt.gold_documents(document_sources(links.c.g))))
-    docs = docs.withColumn("cid", F.monotonically_increasing_id()).checkpoint()
+    if index is None:
+        docs = rt.embed(rt.document_ids(rt.gold_documents(document_sources(links.c.g))))
+    else:
+        docs = published.read_table(links.c.questions.sparkSession, index)
+        if docs is None:
+            raise ValueError(f"there is no document index in {index}")
+    docs = docs.filter(F.col("source").isin(*TOPIC_SOURCES.values())).withColumn("cid", F.xxhash64("id")).checkpoint()
     topic_map = F.create_map(*[x for kv in TOPIC_SOURCES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     wanted = links.tags.select("question_id", F.explode("topics").alias("topic")).select(
         "question_id", F.element_at(topic_map, F.col("topic")).alias("source")
@@ -329,17 +338,23 @@ def retrieve(links: QuestionLinks, k: int = 4, min_score: float = QUESTION_SCORE
     return kept.select("query_id", "rank", "id", "source", "key", "score").withColumnRenamed("query_id", "question_id")
 
 
-def question_retrieval(spark: SparkSession, root: str, min_score: float = QUESTION_SCORE) -> DataFrame:
-    """Top document hits per logged question within its topics' sources, consistent with its resolved entities."""
-    return retrieve(QuestionLinks(spark, root), 4, min_score)
+def question_retrieval(spark: SparkSession, root: str, min_score: float = QUESTION_SCORE, index: str | None = None) -> DataFrame:
+    """Top document hits per logged question within its topics' sources, consistent with its resolved entities.
 
+    Searches the index stored under ``index``, if given (see ``vector_index_refresh``).
+    """
+    return retrieve(QuestionLinks(spark, root), 4, min_score, index)
 
-def question_answering(spark: SparkSession, root: str) -> DataFrame:
-    """Whole question job: links, topics, Gold evidence, retrieved documents, chase score and a templated answer."""
+
+def question_answering(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Whole question job: links, topics, Gold evidence, retrieved documents, chase score and a templated answer.
+
+    Documents come from the index stored under ``index``, if given.
+    """
     links = QuestionLinks(spark, root)
     evidence = links.evidence().checkpoint()
     report = links.report(evidence)
-    hits = retrieve(links).groupBy("question_id").agg(
+    hits = retrieve(links, index=index).groupBy("question_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("_hits"))
     prob = evidence.filter(F.col("source") == "chase_model").select(
         "question_id", F.get_json_object("row", "$.win_probability").cast("double").alias("win_probability"))

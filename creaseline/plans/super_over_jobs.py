@@ -79,3 +79,21 @@ n AS (SELECT g.*, 2 * won + no_result AS points, CASE WHEN bf > 0 AND ba > 0 THE
       FROM g LEFT JOIN t USING (season, team))
 SELECT *, CAST(rank() OVER (PARTITION BY season ORDER BY points DESC, net_run_rate DESC NULLS LAST) AS INTEGER) AS position FROM n
 """
+
+
+def league_result_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The league's winner and margin of every decided match beside those that its deliveries give."""
+    t = League(spark, root)
+    return so.result_audit(t.balls, t.matches, t.aliases, read_table(spark, root, "super_over_flags"))
+
+
+LEAGUE_RESULT_AUDIT_SQL = f"""
+WITH {REGULAR},
+i AS (SELECT ID, Innings, sum(TotalRun) AS runs, max(BattingTeam) AS side FROM r GROUP BY ALL),
+c AS (SELECT ID, Innings, runs, {q.canonical('side', 'team')} AS side FROM i),
+m AS (SELECT match_number, {q.canonical('winner', 'team')} AS league_winner, result_margin AS league_margin FROM match_info WHERE winner IS NOT NULL),
+b AS (SELECT m.*, CASE WHEN a.runs > b.runs THEN a.side WHEN b.runs > a.runs THEN b.side END AS feed_winner, CAST(abs(a.runs - b.runs) AS BIGINT) AS feed_margin
+      FROM m LEFT JOIN c a ON a.ID = match_number AND a.Innings = 1 LEFT JOIN c b ON b.ID = match_number AND b.Innings = 2)
+SELECT match_number, league_winner, feed_winner, league_margin, feed_margin,
+       coalesce(feed_margin = league_margin AND (feed_winner IS NULL OR feed_winner = league_winner), false) AS agrees FROM b
+"""

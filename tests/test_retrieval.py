@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from creaseline.operators import retrieval as rt
 from creaseline.plans import retrieval_jobs as rj
 from creaseline.plans.analytics_jobs import GoldViews
+from creaseline.plans.question_jobs import question_retrieval
+from creaseline.session import fresh_folder
 from tests.compare import assert_same, rows_of
 from tests.conftest import duck
 
@@ -78,3 +82,22 @@ def test_index_refresh_idempotent_and_rejects(spark, sf001):
         rt.index_refresh(prior, bad)
     with pytest.raises(rt.IndexRejected):
         rt.index_refresh(prior, docs.limit(0))
+
+
+def test_vectors_count_each_token(spark):
+    texts = spark.createDataFrame([("Runs, runs and wickets",), ("",), (None,)], "text string")
+    counted, empty, missing = (r[0] for r in texts.select(rt.hashed_token_vector(F.col("text"), 16)).collect())
+    want = np.zeros(16)
+    for token in ("runs", "runs", "and", "wickets"):
+        want[int(hashlib.md5(token.encode()).hexdigest()[:8], 16) % 16] += 1
+    assert np.allclose(counted, want / np.linalg.norm(want))
+    assert empty == [0.0] * 16 and missing is None
+
+
+def test_questions_search_the_stored_index(spark, sf001):
+    index = fresh_folder(spark, "index")
+    rj.vector_index_refresh(spark, sf001, index)
+    hits = rows_of(question_retrieval(spark, sf001, index=index).drop("rank"))
+    assert hits and hits == rows_of(question_retrieval(spark, sf001).drop("rank"))
+    with pytest.raises(ValueError, match="no document index"):
+        question_retrieval(spark, sf001, index=fresh_folder(spark, "nothing"))
