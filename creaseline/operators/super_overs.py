@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import INNINGS_BALLS, INNINGS_WICKETS, legal_gold
 from creaseline.functions.numbers import r2, signed_ratio
 from creaseline.operators.aliases import canonical_column
-from creaseline.operators.deliveries import fact_deliveries
+from creaseline.operators.deliveries import fact_deliveries, silver_deliveries, with_delivery_key
 
 
 def mark_super_overs(balls: DataFrame, flags: DataFrame) -> DataFrame:
@@ -28,6 +28,13 @@ def regular_play(balls: DataFrame, flags: DataFrame) -> DataFrame:
     return mark_super_overs(balls, flags).filter("not super_over").drop("super_over")
 
 
+def flagged_fact(balls: DataFrame, matches: DataFrame, flags: DataFrame) -> DataFrame:
+    """The typed delivery fact with ``super_over``; no delivery is left out."""
+    found = with_delivery_key(mark_super_overs(balls, flags).filter("super_over").drop("super_over"))
+    keys = found.select("delivery_key", F.lit(True).alias("super_over")).distinct()
+    return silver_deliveries(balls, matches).join(keys, "delivery_key", "left").fillna(False, ["super_over"])
+
+
 def figures(table: DataFrame, source: str, key: str, bowler: str | None = None) -> DataFrame:
     """A Gold table in long form: ``(source, key, bowler, measure, value)``."""
     measures = [c for c in table.columns if c not in (key, bowler)]

@@ -243,6 +243,18 @@ def phase_bowling_answers(spark: SparkSession, root: str, questions: DataFrame |
     return spark.read.parquet(path).drop("answer")
 
 
+def chase_decision_answers(spark: SparkSession, root: str, answers: str | None = None) -> DataFrame:
+    """The record that answers each question whether to chase or bat first; the worded answers are also written to ``answers``, a new folder by default."""
+    from creaseline.operators import chase_decisions as cd
+    from creaseline.session import fresh_folder
+
+    c = QuestionContext(spark, root, materialize=True)
+    teams, venues = ln.link_teams(c.questions, c.g.teams_merged, c.t.teams), ln.link_venues(c.questions, c.g.venues_merged, c.t.aliases)
+    path = answers or fresh_folder(spark, "chase-decision-answers")
+    cd.chase_decision_answers(c.questions, teams, venues, cd.chase_records(c.t.balls, c.t.matches, c.t.aliases)).write.parquet(path)
+    return spark.read.parquet(path).drop("answer")
+
+
 def followup_questions(spark: SparkSession, root: str, user: str = "channel") -> DataFrame:
     """Each question's player and team, carried over from the session where it names nobody; ``user`` is the column that tells users apart."""
     from creaseline.operators.followups import resolve_followups

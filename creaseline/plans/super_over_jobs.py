@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators import gold
 from creaseline.operators import super_overs as so
+from creaseline.operators.deliveries import fact_deliveries
 from creaseline.plans import sqltext as q
-from creaseline.session import stored
+from creaseline.session import fresh_folder, stored
 from creaseline.sources.tables import League, read_table
 
 #: Gold tables that super-over balls distort: how each is built, its key and its bowler column.
@@ -22,13 +23,21 @@ TABLES = {
 }
 
 
-def super_over_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Every Gold figure that changes without super-over balls; writes the flagged fact and the corrected tables."""
-    t = League(spark, root)
-    fact = stored(so.mark_super_overs(t.balls, read_table(spark, root, "super_over_flags")), "flagged-deliveries")
-    play = fact.filter("not super_over").drop("super_over")
-    before = [so.figures(build(t.balls, t.matches), name, key, bowler) for name, (build, key, bowler) in TABLES.items()]
-    after = [so.figures(stored(build(play, t.matches), f"corrected-{name}"), name, key, bowler) for name, (build, key, bowler) in TABLES.items()]
+def super_over_corrections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every Gold figure that changes without super-over balls.
+
+    The new ``folder`` (by default one in the work folder) gets the flagged
+    delivery fact under ``deliveries`` and each corrected table under its name.
+    """
+    t, folder = League(spark, root), folder or fresh_folder(spark, "super-over-corrections")
+    flags = read_table(spark, root, "super_over_flags")
+    so.flagged_fact(t.balls, t.matches, flags).write.parquet(f"{folder}/deliveries")
+    fact = stored(so.mark_super_overs(fact_deliveries(t.balls, t.matches), flags), "distinct-deliveries")
+    before, after = [], []
+    for name, (build, key, bowler) in TABLES.items():
+        build(fact.filter("not super_over").drop("super_over"), t.matches, prepared=True).write.parquet(f"{folder}/{name}")
+        before.append(so.figures(build(fact.drop("super_over"), t.matches, prepared=True), name, key, bowler))
+        after.append(so.figures(spark.read.parquet(f"{folder}/{name}"), name, key, bowler))
     return so.changed_figures(reduce(DataFrame.unionByName, before), reduce(DataFrame.unionByName, after))
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from creaseline.plans import super_over_jobs as j
-from tests.compare import assert_same
+from creaseline.plans.delivery_jobs import silver_deliveries
+from creaseline.session import fresh_folder
+from tests.compare import assert_same, rows_of
 from tests.conftest import duck
 
 
@@ -17,10 +19,15 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_corrections_never_raise_a_count(spark, sf001):
-    rows = j.super_over_corrections(spark, sf001).collect()
+    folder = fresh_folder(spark, "corrections")
+    rows = j.super_over_corrections(spark, sf001, folder).collect()
     con = duck(sf001)
     balls = con.execute("SELECT count(*) FROM super_over_flags WHERE SuperOver > 0").fetchone()[0]
     assert bool(rows) == bool(balls)
+    fact = spark.read.parquet(f"{folder}/deliveries")
+    assert rows_of(fact.drop("super_over")) == rows_of(silver_deliveries(spark, sf001))
+    left_out = con.execute(f"WITH {j.REGULAR} SELECT (SELECT count(*) FROM d) - (SELECT count(*) FROM r)").fetchone()[0]
+    assert fact.filter("super_over").dropDuplicates(["delivery_key"]).count() == left_out
     counts = {"total_runs", "runs", "wickets", "deliveries", "balls_faced", "fours", "sixes", "matches"}
     for r in rows:
         assert r["before"] != r["after"]
