@@ -5,8 +5,12 @@ of each text's distinct tokens with each name's longest token (rarely a common
 word), then verified on the padded cleaned strings. Substring tiers join on a
 short character n-gram of the needle (any n-gram of a substring occurs in the
 text) and verify with ``contains``. Both joins scale with the number of
-matching token or n-gram pairs, not with texts times names; the dictionary
-side is small and is broadcast by Spark when its measured size allows.
+matching token or n-gram pairs, not with texts times names.
+
+The joins that take texts apart say how they are to run: Spark judges the
+tokens or n-grams of a question log by the size of its compressed files, and
+would otherwise take them for the smaller side and broadcast them. They are
+shuffled instead, and each task holds its share of the names.
 """
 
 from __future__ import annotations
@@ -43,8 +47,8 @@ def mention_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     toks = t.select("id", F.explode(F.array_distinct(F.split(F.trim("_pt"), " "))).alias("_tok"))
     n = names.select("kind", "name", clean_phrase("name").alias("_cn")).filter(F.col("_cn") != "")
     n = n.select("kind", "name", padded("_cn").alias("_pn"), _longest_token(F.col("_cn")).alias("_tok"))
-    candidates = toks.join(n, "_tok", "inner").drop("_tok")
-    return candidates.join(t, "id").filter(F.col("_pt").contains(F.col("_pn"))).select("id", "kind", "name").distinct()
+    candidates = toks.join(n.hint("shuffle_hash"), "_tok", "inner").drop("_tok")
+    return candidates.join(t.hint("merge"), "id").filter(F.col("_pt").contains(F.col("_pn"))).select("id", "kind", "name").distinct()
 
 
 def entity_mentions(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -82,9 +86,9 @@ def substring_pairs(haystacks: DataFrame, needles: DataFrame, gram_sizes: Sequen
         sizes = F.array(*[F.lit(n) for n in gram_sizes])
     sized = haystacks.select("id", "hay", F.explode(sizes).alias("_n"))
     pattern = F.concat(F.lit("(?s)(?=(.{"), F.col("_n").cast("string"), F.lit("}))"))
-    grams = sized.select("id", "_n", F.explode(F.regexp_extract_all("hay", pattern, 1)).alias("_gram"))
-    cands = grams.join(keyed, ["_n", "_gram"], "inner").select("id", "needle_id", "needle").distinct()
-    verified = cands.join(haystacks.select("id", "hay"), "id", "inner").filter(F.col("hay").contains(F.col("needle")))
+    grams = sized.select("id", "_n", F.explode(F.array_distinct(F.regexp_extract_all("hay", pattern, 1))).alias("_gram"))
+    cands = grams.join(keyed.hint("shuffle_hash"), ["_n", "_gram"], "inner").select("id", "needle_id", "needle").distinct()
+    verified = cands.join(haystacks.select("id", "hay").hint("merge"), "id", "inner").filter(F.col("hay").contains(F.col("needle")))
     return verified.select("id", "needle_id")
 
 
@@ -152,7 +156,7 @@ def link_teams(questions: DataFrame, team_names: DataFrame, team_info: DataFrame
         names.select("name"), "name", "left_semi"
     )
     toks = q.filter(~is_blank("text")).select("id", F.explode(whole_word_tokens(F.col("text"))).alias("_tok"))
-    by_code = toks.join(codes, "_tok", "inner").select("id", "name")
+    by_code = toks.join(codes.hint("shuffle_hash"), "_tok", "inner").select("id", "name")
     cands = mentioned.unionByName(by_code).groupBy("id").agg(*_sole("name"))
     return q.select("id").join(cands, "id", "left").select(
         F.col("id").alias("question_id"), F.when(F.col("_k") == 1, F.col("_one")).alias("team")
@@ -174,7 +178,7 @@ def link_venues(questions: DataFrame, venue_names: DataFrame, aliases: DataFrame
         (F.col("_c") == 1) & (F.length("_w") > 3)
     )
     pw = q.filter(~is_blank("text")).select("id", F.posexplode(words_az("text")).alias("_pos", "_w"))
-    t3 = pw.join(unique_words, "_w", "inner").groupBy("id").agg(F.min_by("_v", "_pos").alias("_one3"))
+    t3 = pw.join(unique_words.hint("shuffle_hash"), "_w", "inner").groupBy("id").agg(F.min_by("_v", "_pos").alias("_one3"))
     j = q.select("id").join(t1, "id", "left").join(t2, "id", "left").join(t3, "id", "left")
     later = F.when(F.col("_k2") == 1, F.col("_one2")).otherwise(F.col("_one3"))
     picked = j.select(
@@ -206,7 +210,7 @@ def link_matchups(questions: DataFrame, dictionary: DataFrame, matchups: DataFra
     bowl = link_kind(sides.select("id", F.col("_right").alias("text")), dictionary, "bowler")
     pairs = sides.select("id").join(bat, "id", "left").join(bowl, "id", "left")
     m = matchups.select("batter", "bowler", "balls_faced", "runs", "strike_rate", "dismissals")
-    out = pairs.join(m, ["batter", "bowler"], "left")
+    out = pairs.join(m.hint("merge"), ["batter", "bowler"], "left")
     return out.select(
         F.col("id").alias("question_id"), "batter", "bowler", "balls_faced", "runs", "strike_rate", "dismissals"
     )

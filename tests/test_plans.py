@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.operators import gold
+from creaseline.operators import gold, linking
 from creaseline.plans import analytics_jobs as a
 from creaseline.plans import chase_jobs as c
 from creaseline.plans import gold_jobs as g
@@ -67,3 +67,22 @@ def test_the_feed_is_shuffled_once(spark, sf0001, job, shuffles):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     # The feed and the match rows by match; head-to-head records then sum up by pair.
     assert text.split("\n\n")[0].count("Exchange") <= shuffles
+
+
+def estimated_large(spark, rows, *names):
+    """A table of a few rows that Spark takes for a large one, as it does names that come from the feed."""
+    return spark.range(10**8).filter(F.col("id") < len(rows)).select(
+        *[F.get(F.array(*[F.lit(r[i]) for r in rows]), F.col("id").cast("int")).alias(name) for i, name in enumerate(names)])
+
+
+TEXT_JOINS = {
+    "link_venues": lambda asked, names, aliases: linking.link_venues(asked, names.select(F.col("name").alias("venue")), aliases),
+}
+
+
+@pytest.mark.parametrize("job", TEXT_JOINS)
+def test_texts_taken_apart_are_not_broadcast(spark, job):
+    asked = spark.range(1).select(F.col("id").alias("question_id"), F.concat(F.lit("how many runs at the river ground "), F.col("id").cast("string")).alias("text"))
+    names = estimated_large(spark, [("batter", "K Talara"), ("venue", "River Ground")], "kind", "name")
+    aliases = estimated_large(spark, [("venue", "river", "River Ground")], "kind", "label", "canonical")
+    assert "BroadcastExchange" not in plan_text(TEXT_JOINS[job](asked, names, aliases))
