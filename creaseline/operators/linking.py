@@ -106,7 +106,7 @@ def link_kind(texts: DataFrame, names: DataFrame, kind: str) -> DataFrame:
     mentions = mention_pairs(texts, of_kind).groupBy("id").agg(*_sole("name"))
     words = texts.filter(~is_blank("text")).select("id", F.explode(F.array_distinct(words_az("text"))).alias("_w"))
     surnames = of_kind.select("name", F.lower(F.element_at(F.split(F.trim("name"), r"\s+"), -1)).alias("_w"))
-    by_surname = words.join(surnames, "_w", "inner").groupBy("id").agg(
+    by_surname = words.join(surnames.hint("shuffle_hash"), "_w", "inner").groupBy("id").agg(
         F.count_distinct("name").alias("_sk"), F.max("name").alias("_sone")
     )
     base = texts.select("id").distinct()
@@ -136,7 +136,7 @@ def link_players(questions: DataFrame, dictionary: DataFrame,
     out = bat.join(bowl, "id", "inner")
     hits = alias_hits(q, aliases)
     if hits is not None:
-        out = out.join(hits, "id", "left").select(
+        out = out.join(hits.hint("merge"), "id", "left").select(
             "id", F.coalesce("_alias", "batter").alias("batter"), F.coalesce("_alias", "bowler").alias("bowler")
         )
     return out.select(F.col("id").alias("question_id"), "batter", "bowler")

@@ -77,6 +77,7 @@ def estimated_large(spark, rows, *names):
 
 TEXT_JOINS = {
     "link_venues": lambda asked, names, aliases: linking.link_venues(asked, names.select(F.col("name").alias("venue")), aliases),
+    "link_players": lambda asked, names, aliases: linking.link_players(asked, names),
 }
 
 
