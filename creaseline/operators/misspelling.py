@@ -62,10 +62,10 @@ def near_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     forms = said.select("phrase").distinct().select("phrase", F.explode(deletions(F.col("phrase"))).alias("form"))
     distance = F.levenshtein("phrase", "clean", 2)
     near = (
-        forms.join(index, "form").select("phrase", "clean").distinct().withColumn("distance", distance)
+        forms.join(index.hint("shuffle_hash"), "form").select("phrase", "clean").distinct().withColumn("distance", distance)
         .filter((F.col("distance") >= 0) & (F.col("distance") <= F.when(F.length("clean") > SHORT, 2).otherwise(1)))
     )
-    return said.join(near, "phrase").groupBy("id", "clean").agg(F.min("distance").alias("distance")).join(known, "clean").select("id", "kind", "name", "distance")
+    return said.join(near.hint("shuffle_hash"), "phrase").groupBy("id", "clean").agg(F.min("distance").alias("distance")).join(known, "clean").select("id", "kind", "name", "distance")
 
 
 def misspelt_names(questions: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.operators import gold, linking
+from creaseline.operators import gold, linking, misspelling
 from creaseline.plans import analytics_jobs as a
 from creaseline.plans import chase_jobs as c
 from creaseline.plans import gold_jobs as g
@@ -78,6 +78,7 @@ def estimated_large(spark, rows, *names):
 TEXT_JOINS = {
     "link_venues": lambda asked, names, aliases: linking.link_venues(asked, names.select(F.col("name").alias("venue")), aliases),
     "link_players": lambda asked, names, aliases: linking.link_players(asked, names),
+    "misspelt_names": lambda asked, names, aliases: misspelling.misspelt_names(asked, names),
 }
 
 
