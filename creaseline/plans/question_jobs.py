@@ -162,7 +162,7 @@ class QuestionLinks:
         from creaseline.operators import seasons as se
 
         t = self.c.t
-        asked = ln.distinct_questions(self.c.questions).join(self.tags.filter("season").select("question_id"), "question_id")
+        asked = ln.distinct_questions(self.c.questions).join(self.tags.filter("season").select("question_id").hint("merge"), "question_id")
         return se.season_answers(asked, self.players, t.aliases, se.season_team_record(t.balls, t.matches, t.aliases), se.season_batting(t.balls, t.matches))
 
     def report(self, evidence: DataFrame) -> DataFrame:
@@ -325,7 +325,8 @@ def retrieve(links: QuestionLinks, k: int = 4, min_score: float = QUESTION_SCORE
     wanted = links.tags.select("question_id", F.explode("topics").alias("topic")).select(
         "question_id", F.element_at(topic_map, F.col("topic")).alias("source")
     ).filter(F.col("source").isNotNull()).distinct()
-    q = rt.embed(ln.distinct_questions(links.c.questions), "text", "vector").join(wanted, "question_id", "inner")
+    # Spark can't tell how large the vectors are, so the hint keeps them from being broadcast.
+    q = rt.embed(ln.distinct_questions(links.c.questions), "text", "vector").join(wanted.hint("merge"), "question_id", "inner")
     q = rt.usable_vectors(q, "question_id", "vector").select(
         F.col("question_id").alias("qid"), "_dim", "_unit", "source")
     cands = rt.usable_vectors(docs, "cid", "vector").select("cid", "_dim", "_unit", "source")
