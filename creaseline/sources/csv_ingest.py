@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,24 +51,30 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def _content(cols: Sequence[str]) -> list[Column]:
+    """Two sums of 64-bit row hashes: equal for two tables that hold the same rows equally often, in any order."""
+    # A hash skips nulls, so each value comes with whether it is null.
+    values = [value for c in cols for value in (F.col(c).isNull(), F.col(c))]
+    return [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"_sum{seed}") for seed in (1, 2)]
+
+
 def ingest_report(name: str, parsed: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """One row: records read, malformed records, and whether the rows equal ``source`` as a multiset.
 
-    The parsed rows are materialised once (checkpoint): Spark parses a CSV's
-    malformed-record column only together with the data columns.
+    Rows are compared by sums of their hashes, so each table is read once and
+    none of its rows are shuffled or stored. Without ``source``, the parsed rows
+    are checkpointed: Spark parses a CSV's malformed-record column only together
+    with the data columns.
     """
     from creaseline.session import work_root
 
-    work_root(parsed.sparkSession)
-    parsed = parsed.checkpoint()
     cols = [c for c in parsed.columns if c != CORRUPT]
-    counts = parsed.select(*cols, CORRUPT).agg(
-        F.count("*").alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed")
-    )
+    totals = [F.count("*").alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed")]
     if source is None:
+        work_root(parsed.sparkSession)
+        counts = parsed.checkpoint().agg(*totals)
         return counts.select(F.lit(name).alias("table_name"), "rows", "malformed", F.lit(None).cast("boolean").alias("equal_to_source"))
-    data = parsed.select(*cols)
-    extra = data.exceptAll(source.select(*cols)).agg(F.count("*").alias("_extra"))
-    missing = source.select(*cols).exceptAll(data).agg(F.count("*").alias("_missing"))
-    equal = extra.select(F.col("_extra") == 0).scalar() & missing.select(F.col("_missing") == 0).scalar()
-    return counts.select(F.lit(name).alias("table_name"), "rows", "malformed", equal.alias("equal_to_source"))
+    content = ("rows", "_sum1", "_sum2")
+    held = source.agg(F.count("*").alias("rows"), *_content(cols)).select(F.struct(*content)).scalar()
+    equal = F.struct(*content).eqNullSafe(held)
+    return parsed.agg(*totals, *_content(cols)).select(F.lit(name).alias("table_name"), "rows", "malformed", equal.alias("equal_to_source"))
