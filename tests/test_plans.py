@@ -69,6 +69,13 @@ def test_the_feed_is_shuffled_once(spark, sf0001, job, shuffles):
     assert text.split("\n\n")[0].count("Exchange") <= shuffles
 
 
+@pytest.mark.parametrize("job", [qj.check_unique], ids=lambda job: job.__name__)
+def test_repeats_are_counted_by_short_digests(spark, sf0001, job):
+    keys = [line for line in plan_text(job(spark, sf0001)).splitlines() if line.startswith("Keys")]
+    assert any("digest" in line for line in keys)
+    assert not any("FieldersInvolved" in line for line in keys)
+
+
 def estimated_large(spark, rows, *names):
     """A table of a few rows that Spark takes for a large one, as it does names that come from the feed."""
     return spark.range(10**8).filter(F.col("id") < len(rows)).select(
