@@ -69,7 +69,7 @@ def test_the_feed_is_shuffled_once(spark, sf0001, job, shuffles):
     assert text.split("\n\n")[0].count("Exchange") <= shuffles
 
 
-@pytest.mark.parametrize("job", [qj.check_unique, qj.source_audit], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [qj.check_unique, qj.source_audit, qj.source_validation], ids=lambda job: job.__name__)
 def test_repeats_are_counted_by_short_digests(spark, sf0001, job):
     keys = [line for line in plan_text(job(spark, sf0001)).splitlines() if line.startswith("Keys")]
     assert any("digest" in line for line in keys)
