@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.operators import chase as ch
 from creaseline.operators.deliveries import parse_date
 from creaseline.plans import sqltext as q
-from creaseline.session import fresh_folder, work_root
+from creaseline.session import fresh_folder, stored, work_root
 from creaseline.sources.tables import League
 
 TEST_FRACTION = 0.2
@@ -183,7 +183,8 @@ def train(spark: SparkSession, rows: DataFrame, model_path: str | None = None) -
 def question_model(spark: SparkSession, root: str) -> str:
     """Train the chase model on every recorded chase and save it; returns its folder."""
     path = fresh_folder(spark, "chase-model")
-    ch.save_model(spark, ch.fit_chase_model(states(spark, root)), path)
+    # The fit reads the states several times.
+    ch.save_model(spark, ch.fit_chase_model(stored(states(spark, root), "chase-states")), path)
     return path
 
 

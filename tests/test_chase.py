@@ -96,3 +96,10 @@ def test_range_partitioned_running_sums_equal_window(spark, sf001):
     one_match = t.balls.filter(F.col("ID") == t.balls.select(F.min("ID")).first()[0])
     hot = ch.chase_states(one_match, t.matches, pieces=16)
     assert rows_of(hot, 9) == rows_of(ch.chase_states(one_match, t.matches), 9)
+
+
+def test_question_model_is_fitted_on_stored_states(spark, sf0001, monkeypatch):
+    read = []
+    monkeypatch.setattr(cj.ch, "fit_chase_model", lambda rows: read.extend(rows.inputFiles()) or cj.FIXED_MODEL)
+    cj.question_model(spark, sf0001)
+    assert read and not any("ball_by_ball" in file for file in read)
