@@ -328,15 +328,15 @@ def retrieve(links: QuestionLinks, k: int = 4, min_score: float = QUESTION_SCORE
     # Spark can't tell how large the vectors are, so the hint keeps them from being broadcast.
     q = rt.embed(ln.distinct_questions(links.c.questions), "text", "vector").join(wanted.hint("merge"), "question_id", "inner")
     q = rt.usable_vectors(q, "question_id", "vector").select(
-        F.col("question_id").alias("qid"), "_dim", "_unit", "source")
-    cands = rt.usable_vectors(docs, "cid", "vector").select("cid", "_dim", "_unit", "source")
+        F.col("question_id").alias("qid"), "_dim", "_vec", "source")
+    cands = rt.usable_vectors(docs, "cid", "vector").select("cid", "_dim", "_vec", "source")
     # Search within each source: the source is part of the block key, so the filter applies before ranking.
     sources = sorted(TOPIC_SOURCES.values())
     code = F.lit(len(sources))
     for i, s in enumerate(sources):
         code = F.when(F.col("source") == s, F.lit(i)).otherwise(code)
-    hits = rt.blocked_topk(q.withColumn("blk", code).select("blk", "qid", "_dim", "_unit"),
-                           cands.withColumn("blk", code).select("blk", "cid", "_dim", "_unit"), k)
+    hits = rt.blocked_topk(q.withColumn("blk", code).select("blk", "qid", "_dim", "_vec"),
+                           cands.withColumn("blk", code).select("blk", "cid", "_dim", "_vec"), k)
     ranked = rt.rank_hits(hits, k)
     meta = docs.select(F.col("cid").alias("hit_id"), "id", "source", "key")
     labelled = ranked.join(meta, "hit_id", "inner")

@@ -6,6 +6,7 @@ import hashlib
 import uuid
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,16 @@ def test_questions_search_the_stored_index(spark, sf001):
     assert hits and hits == rows_of(question_retrieval(spark, sf001).drop("rank"))
     with pytest.raises(ValueError, match="no document index"):
         question_retrieval(spark, sf001, index=fresh_folder(spark, "nothing"))
+
+
+def test_vectors_are_shuffled_as_stored_and_scored_in_double(spark, monkeypatch):
+    monkeypatch.setattr(rt, "SCORES", 7)
+    vectors = [(i, [float(i % 3 + 1), 0.1 * i]) for i in range(12)]
+    rows = spark.createDataFrame(vectors, "id long, vector array<float>")
+    assert rt.usable_vectors(rows, "id", "vector").schema["_vec"].dataType == rows.schema["vector"].dataType
+    units = rt._units(pd.Series([np.array(v, dtype=np.float32) for _, v in vectors]))
+    hits = rt._topk_kernel(3)((0,), *[pd.DataFrame({c: range(12), "_dim": 2, "_vec": [np.array(v, dtype=np.float32) for _, v in vectors]}) for c in ("qid", "cid")])
+    for query, found in hits.groupby("query_id"):
+        scores = units @ units[query]
+        others = sorted((i for i in range(12) if i != query), key=lambda i: (-scores[i], i))[:3]
+        assert np.allclose(sorted(scores[others]), sorted(found["score"]), atol=1e-14)
