@@ -8,7 +8,7 @@ from creaseline.operators import aliases as al
 from creaseline.operators import deliveries as dv
 from creaseline.plans import sqltext as q
 from creaseline.session import fresh_folder
-from creaseline.sources.store import read_match_partitioned, write_match_partitioned
+from creaseline.sources.store import by_match_bucket, read_match_partitioned, write_match_partitioned
 from creaseline.sources.tables import League
 
 
@@ -18,7 +18,7 @@ def silver_deliveries(spark: SparkSession, root: str, target: str | None = None)
     ``target`` is the folder to write (a fresh folder under the work root by default).
     """
     t = League(spark, root)
-    silver = dv.silver_deliveries(t.balls, t.matches)
+    silver = dv.silver_deliveries(t.balls, t.matches, lambda rows: by_match_bucket(rows, "ID"), ["match_bucket"])
     path = target or fresh_folder(spark, "silver")
     write_match_partitioned(silver, path)
     return read_match_partitioned(spark, path).select(*dv.SILVER_COLUMNS)

@@ -19,18 +19,22 @@ def match_bucket(match_id: str = "match_id", buckets: int = MATCH_BUCKETS) -> Co
     return F.pmod(F.xxhash64(F.col(match_id).cast("string")), F.lit(buckets)).cast("int")
 
 
-def write_match_partitioned(df: DataFrame, path: str, buckets: int = MATCH_BUCKETS, mode: str = "errorifexists") -> None:
-    """Write a match-keyed table partitioned by match bucket, rows of one match kept together.
+def by_match_bucket(df: DataFrame, match_id: str = "match_id", buckets: int = MATCH_BUCKETS) -> DataFrame:
+    """The rows dealt out by match bucket, which becomes the column ``match_bucket``.
 
     The rebalance hint lets adaptive execution size the write tasks: small
     buckets are coalesced and an oversized bucket is split, so each bucket
     folder gets a few well-sized files.
     """
+    return df.withColumn("match_bucket", match_bucket(match_id, buckets)).hint("rebalance", "match_bucket")
+
+
+def write_match_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows of :func:`by_match_bucket` partitioned by match bucket, rows of one match kept together."""
     (
-        df.withColumn("match_bucket", match_bucket("match_id", buckets))
-        .hint("rebalance", "match_bucket")
-        .sortWithinPartitions("match_bucket", "match_id")
+        df.sortWithinPartitions("match_bucket", "match_id")
         .write.mode(mode)
+        .option("compression", "zstd")
         .partitionBy("match_bucket")
         .parquet(path)
     )
