@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 from creaseline.operators import deliveries as dv
+from creaseline.session import fresh_folder
+from creaseline.sources import versioned
 from creaseline.sources.store import by_match_bucket
 from creaseline.sources.tables import League, read_table
 
@@ -16,3 +19,14 @@ def test_delivery_keys_are_worked_out_after_the_rows_are_dealt_out(spark, sf0001
     t = League(spark, sf0001)
     steps = plan(dv.silver_deliveries(t.balls, t.matches, lambda rows: by_match_bucket(rows, "ID"), ["match_bucket"]))
     assert steps.index("sha2(") < steps.index("RebalancePartitions") and steps.count("sha2(") == 1
+
+
+def test_writing_a_layer_shuffles_nothing(spark):
+    rows = spark.createDataFrame([("1", dt.date(2021, 5, 1), 3)], "match_id string, match_date date, runs int")
+    folder, tracker = fresh_folder(spark, "fact"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("layer", "write a layer")
+    try:
+        versioned._write_layer(rows, folder)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobIdsForGroup("layer")) == 1
