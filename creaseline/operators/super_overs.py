@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import INNINGS_BALLS, INNINGS_WICKETS, legal_gold
 from creaseline.functions.numbers import r2, signed_ratio
 from creaseline.operators.aliases import canonical_column
-from creaseline.operators.deliveries import fact_deliveries, silver_deliveries, with_delivery_key
+from creaseline.operators.deliveries import fact_deliveries, silver_deliveries
 
 
 def mark_super_overs(balls: DataFrame, flags: DataFrame) -> DataFrame:
     """Every feed row with ``super_over``: whether it belongs to a super over."""
-    record = ["ID", "BallNumber", "FeedTime"]
-    found = flags.filter("SuperOver > 0").select(*record, F.lit(True).alias("_flagged")).distinct()
-    marked = balls.join(found, record, "left")
-    flag = F.coalesce("_flagged", F.lit(False)) & (F.col("Innings") == 2) & (F.col("Overs") == 0)
+    # A match's few flagged records are listed in one row, so the feed is only dealt out by match, as other steps need it.
+    record = ["BallNumber", "FeedTime"]
+    found = flags.filter("SuperOver > 0").dropna(subset=record).groupBy("ID").agg(F.collect_set(F.struct(*[F.col(c).cast(balls.schema[c].dataType).alias(c) for c in record])).alias("_flagged"))
+    marked = balls.join(found, "ID", "left")
+    flag = F.coalesce(F.array_contains("_flagged", F.struct(*record)) & (F.col("Innings") == 2) & (F.col("Overs") == 0), F.lit(False))
     return marked.select(*balls.columns, flag.alias("super_over"))
 
 
@@ -30,9 +31,7 @@ def regular_play(balls: DataFrame, flags: DataFrame) -> DataFrame:
 
 def flagged_fact(balls: DataFrame, matches: DataFrame, flags: DataFrame) -> DataFrame:
     """The typed delivery fact with ``super_over``; no delivery is left out."""
-    found = with_delivery_key(mark_super_overs(balls, flags).filter("super_over").drop("super_over"))
-    keys = found.select("delivery_key", F.lit(True).alias("super_over")).distinct()
-    return silver_deliveries(balls, matches).join(keys, "delivery_key", "left").fillna(False, ["super_over"])
+    return silver_deliveries(mark_super_overs(balls, flags), matches, marks=["super_over"])
 
 
 def figures(table: DataFrame, source: str, key: str, bowler: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def super_over_corrections(spark: SparkSession, root: str, folder: str | None =
     """
     t, folder = League(spark, root), folder or fresh_folder(spark, "super-over-corrections")
     flags = read_table(spark, root, "super_over_flags")
-    so.flagged_fact(t.balls, t.matches, flags).write.parquet(f"{folder}/deliveries")
+    so.flagged_fact(t.balls, t.matches, flags).write.option("compression", "zstd").parquet(f"{folder}/deliveries")
     fact = stored(so.mark_super_overs(fact_deliveries(t.balls, t.matches), flags), "distinct-deliveries")
     before, after = [], []
     for name, (build, key, bowler) in TABLES.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from creaseline.operators import deliveries as dv
+from creaseline.operators.super_overs import flagged_fact
 from creaseline.session import fresh_folder
 from creaseline.sources import versioned
 from creaseline.sources.store import by_match_bucket
@@ -30,3 +31,9 @@ def test_writing_a_layer_shuffles_nothing(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(tracker.getJobIdsForGroup("layer")) == 1
+
+
+def test_flagged_fact_is_not_joined_by_delivery_key(spark, sf0001):
+    t = League(spark, sf0001)
+    joins = [line for line in plan(flagged_fact(t.balls, t.matches, read_table(spark, sf0001, "super_over_flags"))).splitlines() if "Join " in line]
+    assert len(joins) == 2 and not any("delivery_key" in line for line in joins)
