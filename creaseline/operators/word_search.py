@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import clean_phrase
+from creaseline.session import stored
 
 #: How soon repeats of a word stop counting, and how much long documents lose.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -52,17 +53,22 @@ def search_words(spark: SparkSession, folder: str, texts: DataFrame, most: int =
     """``(id, rank, source, key, score)``: the ``most`` documents that score highest for each text ``(id, text)``.
 
     Only scores above 0 count, rounded to 6 decimals; equal ones go by source,
-    then key. Texts with the same words are searched once. ``most`` may not be
-    more than the index was written for.
+    then key. Texts with the same words are searched once, under the digest of
+    these words: it stays short where a long text meets many documents. ``most``
+    may not be more than the index was written for.
     """
     words, groups, first = (spark.read.parquet(f"{folder}/{name}") for name in ("words", "groups", "first"))
-    asked = texts.select("id", F.array_sort(F.array_distinct(_words("text"))).alias("words")).filter(F.size("words") > 0)
-    said = asked.select("words").distinct().select("words", F.explode("words").alias("word"))
-    shared = said.join(groups, "word").groupBy("words", "group").agg(F.sum("part").alias("shared"))
-    own = said.join(words, "word").groupBy("words", "group", "source", "key").agg(F.sum("part").alias("own"))
-    named = own.join(shared, ["words", "group"], "left").select("words", "source", "key", (F.col("own") + F.coalesce("shared", F.lit(0.0))).alias("score"))
-    others = shared.join(first, "group").join(own, ["words", "source", "key"], "left_anti").select("words", "source", "key", F.col("shared").alias("score"))
+    split = texts.select("id", F.array_sort(F.array_distinct(_words("text"))).alias("words")).filter(F.size("words") > 0)
+    asked = stored(split.withColumn("said", F.unhex(F.sha2(F.array_join("words", " "), 256))), "asked")
+    said = asked.select("said", "words").dropDuplicates(["said"]).select("said", F.explode("words").alias("word"))
+    shared = said.join(groups, "word").groupBy("said", "group").agg(F.sum("part").alias("shared"))
+    own = said.join(words, "word").groupBy("said", "group", "source", "key").agg(F.sum("part").alias("own"))
+    named = own.join(shared.hint("shuffle_hash"), ["said", "group"], "left").select("said", "source", "key", (F.col("own") + F.coalesce("shared", F.lit(0.0))).alias("score"))
+    others = shared.join(first, "group").select("said", "source", "key", F.col("shared").alias("score"))
     scored = named.unionByName(others).withColumn("score", F.round("score", 6)).filter("score > 0")
-    best = Window.partitionBy("words").orderBy(F.desc("score"), "source", "key")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
-    return asked.join(ranked, "words").select("id", "rank", "source", "key", "score")
+    best = Window.partitionBy("said").orderBy(F.desc("score"), "source", "key")
+    # A document with a word of its own may be among the first of its group too; its higher score counts.
+    leading = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= 2 * most)
+    once = leading.groupBy("said", "source", "key").agg(F.max("score").alias("score"))
+    ranked = once.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
+    return asked.join(ranked, "said").select("id", "rank", "source", "key", "score")

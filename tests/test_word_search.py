@@ -43,3 +43,11 @@ def test_agrees_with_scoring_every_document(spark):
     store_word_index(spark.createDataFrame([(s, k, dict.fromkeys(m, "1")) for s, k, m in documents], "source string, key string, metadata map<string,string>"), folder)
     found = search_words(spark, folder, spark.createDataFrame(list(questions.items()), "id long, text string")).collect()
     assert {tuple(r) for r in found} == slow_search(documents, questions, 4)
+
+
+def test_long_texts_do_not_travel_with_the_documents_they_meet(spark):
+    folder = fresh_folder(spark, "words")
+    store_word_index(spark.createDataFrame([("player_form", "A Oro", {"fours": "1"})], "source string, key string, metadata map<string,string>"), folder)
+    found = search_words(spark, folder, spark.createDataFrame([(1, "Oro " * 3)], "id long, text string"))
+    steps = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line or "Window [" in line]
+    assert steps and not any("words#" in line for line in steps)
