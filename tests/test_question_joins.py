@@ -41,3 +41,10 @@ def test_matches_of_deliveries(spark):
 def test_topics(spark):
     tags = ev.tag_topics(rows(spark, "question_id, text", "(1L, 'A Oro against B Sel')"), *linked(spark))
     assert not broadcast(tags, "question_id") and tags.first()["topics"] == ["matchups", "team"]
+
+
+def test_bowlers_in_a_phase(spark):
+    players = rows(spark, "kind, name", "('batter', 'A Oro'), ('bowler', 'B Sel')")
+    records = rows(spark, "bowler, phase, legal_balls, wickets, economy", "('B Sel', 'Death', 6L, 1L, 9D)")
+    found = pb.phase_bowling_answers(rows(spark, "question_id, text", "(1L, 'B Sel in the death overs')"), players, linked(spark)[3], records)
+    assert not broadcast(found, "question_id") and not broadcast(found, "id") and found.first()["status"] == "answered"
