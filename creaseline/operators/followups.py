@@ -18,7 +18,7 @@ def _last_before(rows: DataFrame, value: Column, name: str) -> DataFrame:
     earlier = Window.partitionBy("user").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("user", "day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
     within = rows.withColumn("_within", F.last("_value", ignorenulls=True).over(day))
-    return within.join(carried, ["user", "day"]).withColumn(name, F.coalesce("_within", "_carried")).drop("_value", "_within", "_carried")
+    return within.join(carried.hint("merge"), ["user", "day"]).withColumn(name, F.coalesce("_within", "_carried")).drop("_value", "_within", "_carried")
 
 
 def resolve_followups(questions: DataFrame, minutes: int = 30) -> DataFrame:

@@ -263,7 +263,7 @@ def followup_questions(spark: SparkSession, root: str, user: str = "channel") ->
     asked = c.questions.select("question_id", F.col(user).alias("user"), "asked_at").dropDuplicates(["question_id"])
     players = ln.link_players(c.questions, c.players).select("question_id", "batter", "bowler")
     teams = ln.link_teams(c.questions, c.g.teams_merged, c.t.teams).select("question_id", "team")
-    return resolve_followups(asked.join(players, "question_id", "left").join(teams, "question_id", "left").checkpoint())
+    return resolve_followups(asked.join(players.hint("merge"), "question_id", "left").join(teams.hint("merge"), "question_id", "left").checkpoint())
 
 
 def question_word_search(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:

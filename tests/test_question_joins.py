@@ -48,3 +48,12 @@ def test_bowlers_in_a_phase(spark):
     records = rows(spark, "bowler, phase, legal_balls, wickets, economy", "('B Sel', 'Death', 6L, 1L, 9D)")
     found = pb.phase_bowling_answers(rows(spark, "question_id, text", "(1L, 'B Sel in the death overs')"), players, linked(spark)[3], records)
     assert not broadcast(found, "question_id") and not broadcast(found, "id") and found.first()["status"] == "answered"
+
+
+def test_followups(spark):
+    asked = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 9), "A Oro"), (2, dt.datetime(2024, 1, 1, 9, 5), None)], "question_id long, asked_at timestamp, batter string")
+    asked = asked.select("*", F.lit("u").alias("user"), *[F.lit(None).cast("string").alias(c) for c in ("bowler", "team")])
+    folder = fresh_folder(spark, "asked")
+    asked.write.parquet(folder)
+    found = fu.resolve_followups(spark.read.parquet(folder))
+    assert not broadcast(found, "user") and {r["question_id"]: r["carried_from"] for r in found.collect()} == {1: None, 2: 1}
