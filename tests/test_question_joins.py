@@ -50,6 +50,13 @@ def test_bowlers_in_a_phase(spark):
     assert not broadcast(found, "question_id") and not broadcast(found, "id") and found.first()["status"] == "answered"
 
 
+def test_seasons(spark):
+    aliases = rows(spark, "kind, label, canonical", "('team', 'Oro Owls', 'Oro Owls')")
+    teams, batting = rows(spark, "season, team, matches, wins", "(2021, 'Oro Owls', 3L, 2L)"), rows(spark, "season, batter, matches, runs", "(2021, 'A Oro', 3L, 9L)")
+    found = se.season_answers(rows(spark, "question_id, text", "(1L, 'Oro Owls in season 2021')"), linked(spark)[0], aliases, teams, batting)
+    assert not broadcast(found, "question_id") and found.first()["wins"] == 2
+
+
 def test_followups(spark):
     asked = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 9), "A Oro"), (2, dt.datetime(2024, 1, 1, 9, 5), None)], "question_id long, asked_at timestamp, batter string")
     asked = asked.select("*", F.lit("u").alias("user"), *[F.lit(None).cast("string").alias(c) for c in ("bowler", "team")])
