@@ -43,6 +43,20 @@ def test_topics(spark):
     assert not broadcast(tags, "question_id") and tags.first()["topics"] == ["matchups", "team"]
 
 
+def test_evidence(spark):
+    players, teams, venues, matchups, mentions = linked(spark)
+    tags = rows(spark, "question_id, topics, prediction, season", "(1L, array('matchups', 'form', 'team', 'venue'), true, false)")
+    features = rows(spark, "question_id, missing", "(1L, array('balls_remaining'))")
+    gold = {
+        "player_form": rows(spark, "batter, total_runs", "('A Oro', 9L)"), "team_performance": rows(spark, "team, win_percentage", "('Oro Owls', 50D)"),
+        "venue_strategy": rows(spark, "venue, matches", "('Oro Oval', 2L)"), "toss_analysis": rows(spark, "toss_decision, matches", "('bat', 2L)"),
+        "phase_analysis": rows(spark, "phase, runs", "('Death', 9L)"),
+    }
+    found = ev.evidence_rows(tags, players, teams, venues, matchups, features, gold, F.lit(0.5), mentions)
+    assert not broadcast(found, "question_id")
+    assert {r["source"] for r in found.collect()} == {"player_matchups", "player_form", "team_performance", "venue_strategy", "chase_model"}
+
+
 def test_bowlers_in_a_phase(spark):
     players = rows(spark, "kind, name", "('batter', 'A Oro'), ('bowler', 'B Sel')")
     records = rows(spark, "bowler, phase, legal_balls, wickets, economy", "('B Sel', 'Death', 6L, 1L, 9D)")
