super_over_corrections: compare whole Gold rows, not single figures

Symptom: Finding the changed figures shuffled more than either pass over the deliveries did.
Evidence: On 6.6 million deliveries, Spark's event log showed 1,153 MB shuffled, 329 MB of it for 10.4 million single figures, each with its own copy of the row's keys.
Fix: The two versions of a Gold table are brought together row by row, and only then is each row split into figures.
Effect: at 1 GB of input CPU 2829 -> 2282 s, shuffle 12.01 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.75 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 839 -> 740 MB; at 6 GB of input CPU 14308 -> 9459 s, shuffle 68.95 -> 55.51 GB, spill 13.08 -> 2.74 GB, read 17.06 -> 17.07 GB, longest task 137 -> 26 s, peak JVM execution memory of a task 2349 -> 1084 MB; with hot keys, at 1 GB of input CPU 2956 -> 2468 s, shuffle 12.95 -> 10.12 GB, spill 0.92 -> 0.09 GB, read 2.92 -> 2.93 GB, longest task 131 -> 79 s, peak JVM execution memory of a task 5001 -> 6176 MB.

@@ -35,21 +35,30 @@ def flagged_fact(balls: DataFrame, matches: DataFrame, flags: DataFrame) -> Data
 
 
 def figures(table: DataFrame, source: str, key: str, bowler: str | None = None) -> DataFrame:
-    """A Gold table in long form: ``(source, key, bowler, measure, value)``."""
+    """A Gold table in long form: ``(source, key, bowler, measure, value)``; all measures have one type."""
     measures = [c for c in table.columns if c not in (key, bowler)]
-    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in measures])
     who = F.col(bowler) if bowler else F.lit("")
     return table.select(F.lit(source).alias("source"), F.col(key).cast("string").alias("key"), who.alias("bowler"), F.inline(pairs))
 
 
-def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The figures that differ between two sets of :func:`figures`; null where a row is missing."""
-    nothing = F.lit(None).cast("double")
-    both = before.select("source", "key", "bowler", "measure", F.col("value").alias("before"), nothing.alias("after")).unionByName(
-        after.select("source", "key", "bowler", "measure", nothing.alias("before"), F.col("value").alias("after"))
+def changed_figures(before: DataFrame, after: DataFrame, source: str, key: str, bowler: str | None = None) -> DataFrame:
+    """``(source, key, bowler, measure, before, after)`` for each figure that differs between two versions of a Gold table.
+
+    A row missing from one version gives null there. Whole rows are brought
+    together, so a row's keys are shuffled once and not for each measure.
+    """
+    keys = [c for c in (key, bowler) if c]
+    measures = [c for c in after.columns if c not in keys]
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        values = {n: [F.col(c).cast("double") if n == name else F.lit(None).cast("double") for c in measures] for n in ("before", "after")}
+        return table.select(*keys, *[v.alias(f"{n}_{c}") for n in values for c, v in zip(measures, values[n])])
+
+    both = side(before, "before").unionByName(side(after, "after")).groupBy(*keys).agg(
+        *[F.struct(F.max(f"before_{c}").alias("before"), F.max(f"after_{c}").alias("after")).alias(c) for c in measures]
     )
-    joined = both.groupBy("source", "key", "bowler", "measure").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    return joined.filter(~F.col("before").eqNullSafe(F.col("after")))
+    return figures(both, source, key, bowler).select("source", "key", "bowler", "measure", "value.*").filter("not before <=> after")
 
 
 def batting_position_form(balls: DataFrame, matches: DataFrame, flags: DataFrame) -> DataFrame:

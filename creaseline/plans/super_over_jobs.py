@@ -33,12 +33,12 @@ def super_over_corrections(spark: SparkSession, root: str, folder: str | None =
     flags = read_table(spark, root, "super_over_flags")
     so.flagged_fact(t.balls, t.matches, flags).write.option("compression", "zstd").parquet(f"{folder}/deliveries")
     fact = stored(so.mark_super_overs(fact_deliveries(t.balls, t.matches), flags), "distinct-deliveries")
-    before, after = [], []
+    changed = []
     for name, (build, key, bowler) in TABLES.items():
         build(fact.filter("not super_over").drop("super_over"), t.matches, prepared=True).write.parquet(f"{folder}/{name}")
-        before.append(so.figures(build(fact.drop("super_over"), t.matches, prepared=True), name, key, bowler))
-        after.append(so.figures(spark.read.parquet(f"{folder}/{name}"), name, key, bowler))
-    return so.changed_figures(reduce(DataFrame.unionByName, before), reduce(DataFrame.unionByName, after))
+        before = build(fact.drop("super_over"), t.matches, prepared=True)
+        changed.append(so.changed_figures(before, spark.read.parquet(f"{folder}/{name}"), name, key, bowler))
+    return reduce(DataFrame.unionByName, changed)
 
 
 def batting_position_form(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from creaseline.operators.super_overs import changed_figures
 from creaseline.plans import super_over_jobs as j
 from creaseline.plans.delivery_jobs import silver_deliveries
 from creaseline.session import fresh_folder
@@ -35,3 +36,16 @@ def test_corrections_never_raise_a_count(spark, sf001):
             assert r["before"] is not None and (r["after"] or 0) <= r["before"], r
     total = con.execute(f"WITH {j.REGULAR} SELECT (SELECT sum(TotalRun) FROM d) - (SELECT sum(TotalRun) FROM r)").fetchone()[0]
     assert sum(r["before"] - r["after"] for r in rows if (r["source"], r["measure"]) == ("phase_analysis", "runs")) == (total or 0)
+
+
+def test_whole_rows_are_compared_before_figures_are_listed(spark):
+    table = "batter string, bowler string, runs long, rate double"
+    before = spark.createDataFrame([("A", "Z", 4, 1.5), ("B", "Z", 6, None), (None, "Z", 3, 1.0), ("C", None, 1, None), ("D", "Z", None, 2.0)], table)
+    after = spark.createDataFrame([("A", "Z", 4, 1.5), ("B", "Z", 2, None), (None, "Z", 3, 2.0), ("D", "Z", 0, 2.0), ("E", "Y", 0, None)], table)
+    changed = changed_figures(before, after, "pairs", "batter", "bowler")
+    assert {tuple(r) for r in changed.collect()} == {
+        ("pairs", "B", "Z", "runs", 6.0, 2.0), ("pairs", None, "Z", "rate", 1.0, 2.0), ("pairs", "C", None, "runs", 1.0, None),
+        ("pairs", "D", "Z", "runs", None, 0.0), ("pairs", "E", "Y", "runs", None, 0.0),
+    }
+    steps = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.count("Generate") == 1 and steps.index("Generate") < steps.index("Aggregate")
