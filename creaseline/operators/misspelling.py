@@ -4,11 +4,15 @@ Two strings within two edits of each other become equal when at most two
 letters are deleted from each. So each name is indexed under all such
 shortened forms, and each phrase of a text is looked up under its own. Phrases
 meet only names that are nearly alike; the exact distance then decides.
+
+A phrase has hundreds of such forms, and most phrases are like no name at all.
+Two edits leave one third of a name as it is, so only phrases that hold some
+name's third where it belongs are shortened.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import clean_phrase, is_blank
@@ -30,6 +34,37 @@ def deletions(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), one, F.flatten(F.transform(one, one_deleted))))
 
 
+def _third(length: Column) -> Column:
+    return F.floor(length / 3).cast("int")
+
+
+def name_parts(name: Column) -> Column:
+    """The first, middle and last third of a name, marked as such."""
+    size, third = F.length(name), _third(F.length(name))
+    return F.array(
+        F.concat(F.lit("first "), F.substring(name, F.lit(1), third)),
+        F.concat(F.lit("middle "), F.substring(name, third + 1, size - third * 2)),
+        F.concat(F.lit("last "), F.substring(name, size - third + 1, third)),
+    )
+
+
+def possible_parts(phrase: Column) -> Column:
+    """What the phrase holds where names at most two edits away have their parts.
+
+    At least one of such a name's :func:`name_parts` is among them. Either its first
+    or its last part is unchanged, or both have one edit each: then the middle part
+    is unchanged and at most one place further from, or nearer to, each end.
+    """
+    size, found = F.length(phrase), []
+    for longer in range(-2, 3):  # by how much the phrase is longer than the name
+        name = F.greatest(size - longer, F.lit(0))
+        third = _third(name)
+        found += [F.concat(F.lit("first "), F.substring(phrase, F.lit(1), third)), F.concat(F.lit("last "), F.substring(phrase, size - third + 1, third))]
+        for moved in range(max(-1, longer - 1), min(1, longer + 1) + 1):
+            found.append(F.concat(F.lit("middle "), F.substring(phrase, F.greatest(third + 1 + moved, F.lit(1)), name - third * 2)))
+    return F.array_distinct(F.array(*found))
+
+
 def phrases(texts: DataFrame, words: int, shortest: int, longest: int) -> DataFrame:
     """``(id, phrase)``: distinct runs of at most ``words`` neighbouring words, of ``shortest`` to ``longest`` characters.
 
@@ -59,7 +94,10 @@ def near_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     # Each edit can split or join words once.
     said = phrases(texts.filter(~is_blank("text")).select("id", clean_phrase("text").alias("clean")), words + 2, max(shortest - 2, 1), longest + 2)
     index = spelt.select("clean", F.explode(deletions(F.col("clean"))).alias("form"))
-    forms = said.select("phrase").distinct().select("phrase", F.explode(deletions(F.col("phrase"))).alias("form"))
+    parts = spelt.select(F.explode(name_parts(F.col("clean"))).alias("part")).distinct()
+    placed = said.select("phrase").distinct().select("phrase", F.explode(possible_parts(F.col("phrase"))).alias("part"))
+    likely = placed.join(parts.hint("shuffle_hash"), "part", "left_semi").select("phrase").distinct()
+    forms = likely.select("phrase", F.explode(deletions(F.col("phrase"))).alias("form"))
     distance = F.levenshtein("phrase", "clean", 2)
     near = (
         forms.join(index.hint("shuffle_hash"), "form").select("phrase", "clean").distinct().withColumn("distance", distance)
@@ -72,6 +110,6 @@ def misspelt_names(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(question_id, kind, name, distance)``: per question and kind that it names nobody of, the nearest names; ties all stay."""
     texts = distinct_questions(questions).select(F.col("question_id").alias("id"), "text")
     named = mention_pairs(texts, dictionary).select("id", "kind").distinct()
-    near = near_names(texts, dictionary).join(named, ["id", "kind"], "left_anti")
-    least = near.groupBy("id", "kind").agg(F.min("distance").alias("distance"))
-    return near.join(least, ["id", "kind", "distance"]).select(F.col("id").alias("question_id"), "kind", "name", "distance")
+    near = near_names(texts, dictionary).join(named, ["id", "kind"], "left_anti").dropna(subset=["id", "kind"])
+    least = F.min("distance").over(Window.partitionBy("id", "kind"))
+    return near.withColumn("least", least).filter("distance = least").select(F.col("id").alias("question_id"), "kind", "name", "distance")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from creaseline.operators.misspelling import misspelt_names
+from pyspark.sql import functions as F
+
+from creaseline.operators.misspelling import misspelt_names, name_parts, possible_parts
 
 NAMES = [
     ("batter", "K Talara"), ("batter", "KA Talara"), ("batter", "T Oro"), ("batter", "J O'Brien"), ("bowler", "K Talara"), ("bowler", "Zoë Smith"), ("bowler", "Ro"),
@@ -65,3 +67,27 @@ def test_finds_what_comparing_everything_finds(spark):
 def test_without_names_there_are_no_suggestions(spark):
     questions = spark.createDataFrame([(1, "who?")], "question_id long, text string")
     assert misspelt_names(questions, spark.createDataFrame([], "kind string, name string")).count() == 0
+
+
+def test_a_part_of_each_name_outlasts_two_edits(spark):
+    rng = random.Random(7)
+    pairs = []
+    while len(pairs) < 4000:  # made-up names and misspellings, with few letters so that many are alike
+        name = "".join(rng.choice("ab ") for _ in range(rng.randrange(1, 14)))
+        phrase = name
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(phrase) + 1)
+            phrase = phrase[:at] + rng.choice(["", "a", "x"]) + phrase[at + rng.randrange(2) :]
+        if phrase:
+            pairs.append((name, phrase))
+    missed = spark.createDataFrame(pairs, "name string, phrase string").filter(~F.arrays_overlap(name_parts(F.col("name")), possible_parts(F.col("phrase"))))
+    assert missed.collect() == []
+
+
+def test_near_names_are_looked_for_once(spark):
+    table = spark.createDataFrame([(1, "ktalara"), (None, "ktalara"), (2, None)], "question_id long, text string")
+    names = spark.createDataFrame([*NAMES, (None, "K Talara"), ("batter", None)], "kind string, name string")
+    found = misspelt_names(table, names)
+    assert {tuple(r) for r in found.collect()} == {(1, "batter", "K Talara", 1), (1, "bowler", "K Talara", 1)}
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("levenshtein" in line and "Join" in line for line in steps) == 1
